@@ -154,3 +154,37 @@ def format_dates(spark: SparkSession, folder: str) -> DataFrame:
     led = prepare.uppercase_columns(read_table(spark, folder, "ledger_entries"))
     return add_texts(led).select("ENTRY_ID", "POST_DATE", "PAY_DATE",
                                  "FORMATTED_POST_DATE", "FORMATTED_PAY_DATE")
+
+
+# Run instant used by queries that take a run time as a parameter (UTC).
+DEFAULT_RUN_TS = "2026-07-01T12:00:00Z"
+
+
+def session_zone(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.session.timeZone") or "UTC"
+
+
+def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Local run date, time and padded date parts of each request's time."""
+    from pyspark.sql import functions as F
+
+    from ledgerprint.functions.dates import run_stamp as stamp
+
+    req = prepare.uppercase_columns(read_table(spark, folder, "report_requests"))
+    return req.select("REQUEST_ID", stamp(F.col("REQUESTED_AT"),
+                                          session_zone=session_zone(spark)).alias("_S")
+                      ).select("REQUEST_ID", "_S.*")
+
+
+def report_path(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+                ext: str = "pdf") -> DataFrame:
+    """Run-date document path of every request."""
+    from pyspark.sql import functions as F
+
+    from ledgerprint.functions.dates import run_stamp as stamp
+    from ledgerprint.functions.text import report_path as path
+
+    req = prepare.uppercase_columns(read_table(spark, folder, "report_requests"))
+    s = stamp(F.lit(run_ts).cast("timestamp"), session_zone=session_zone(spark))
+    return req.select("REQUEST_ID", path(F.col("PART_SSN"), s["RUN_YEAR"], s["RUN_MONTH"],
+                                         s["RUN_DAY"], F.col("REQUEST_ID"), ext).alias("PATH"))
