@@ -78,15 +78,17 @@ def _shown_text(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(TEXT_FILL))
 
 
-def project_header(headers: DataFrame) -> DataFrame:
+def project_header(headers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The displayed header fields, paired as printed on the statement.
 
     ``DPT`` and ``AGY`` both show the department code, ``EC`` pairs the employment
     code with its effective date and ``PERIOD`` the input start with its end.
-    Text NULLs show as ' ', NULL dates as ''.
+    Text NULLs show as ' ', NULL dates as ''.  Columns named in ``keep`` (such
+    as a report key) are carried in front.
     """
     h = uppercase_columns(headers)
     return h.select(
+        *keep,
         _shown_text("SSN").alias("SSN"),
         _shown_text("TSP_REPORT_NUMBER").alias("TSP_REPORT_NUMBER"),
         _shown_text("PAYROLL_OFFICE_NUMBER").alias("PAYROLL_OFFICE_NUMBER"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +59,39 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def session_zone(spark: SparkSession) -> str:
+    """The session time zone, in which timestamps are cast and formatted."""
+    return spark.conf.get("spark.sql.session.timeZone") or "UTC"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Code run through ``mapInPandas`` or a ``pandas_udf`` imports the package
+    on the executors.  The package is zipped once per application into the
+    shared work folder and registered with ``addPyFile``; a package already
+    installed on the cluster simply takes precedence.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    from pyarrow import fs
+
+    package = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*")):
+            if file.is_file() and "__pycache__" not in file.parts:
+                archive.write(file, file.relative_to(package.parent).as_posix())
+    target = f"{work_folder(spark, 'pyfiles')}/{package.name}.zip"
+    filesystem, inner = (fs.FileSystem.from_uri(target) if "://" in target
+                         else (fs.LocalFileSystem(), target))
+    with filesystem.open_output_stream(inner) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
