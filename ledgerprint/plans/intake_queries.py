@@ -65,3 +65,22 @@ def event_intake_job(spark: SparkSession, folder: str) -> DataFrame:
     """Object-store events turned into routed requests, each delivery counted once."""
     events = uppercase_columns(read_table(spark, folder, "file_events")).dropDuplicates(["EVENT_ID"])
     return intake.event_requests(events, trigger_requests(spark, folder))
+
+
+def trigger_intake_job(spark: SparkSession, inbox: str, routes: DataFrame, accepted_dir: str,
+                       rejected_dir: str, origin: str = "s3://") -> DataFrame:
+    """Parse and route every trigger file below ``inbox``; write accepted and rejected.
+
+    Files are read whole (``binaryFile`` with its fixed schema) and parsed in
+    one pass; the routed requests are written once, then split into the
+    accepted table and the rejected table (with REASON).  Returns every row.
+    """
+    from ledgerprint.plans.jobs import materialize
+    from ledgerprint.sources.files import read_text_files
+
+    files = read_text_files(spark, inbox, origin)
+    rows = materialize(intake.trigger_requests(files, routes).select(*intake.REQUEST_COLUMNS),
+                       "trigger-requests")
+    rows.where(F.col("REASON").isNull()).write.mode("overwrite").parquet(accepted_dir)
+    rows.where(F.col("REASON").isNotNull()).write.mode("overwrite").parquet(rejected_dir)
+    return rows

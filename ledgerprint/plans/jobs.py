@@ -45,25 +45,26 @@ def run_ts_column(run_ts: str) -> F.Column:
     return F.lit(run_ts).cast("timestamp")
 
 
-def document_paths(df: DataFrame, key: str, run_ts: str, ext: str, zone: str) -> F.Column:
-    """Relative ``year=/month=/day=/Report_<key>_<REQUEST_ID>.<ext>`` of the run date."""
-    s = run_stamp(run_ts_column(run_ts), session_zone=zone)
-    return report_path(F.col(key), s["RUN_YEAR"], s["RUN_MONTH"], s["RUN_DAY"],
-                       F.col("REQUEST_ID"), ext)
+def document_paths(ext: str, zone: str) -> F.Column:
+    """Relative ``year=/month=/day=/Report_<PART_SSN>_<DOC_ID>.<ext>`` of RUN_TS's date."""
+    s = run_stamp(F.col("RUN_TS"), session_zone=zone)
+    return report_path(F.col("PART_SSN"), s["RUN_YEAR"], s["RUN_MONTH"], s["RUN_DAY"],
+                       F.col("DOC_ID"), ext)
 
 
 def _output_root(spark: SparkSession, root: str | None) -> str:
     return root.rstrip("/") if root else work_folder(spark, "documents")
 
 
-def publish_statements(parts: StatementParts, root: str, run_ts: str, zone: str,
+def publish_statements(parts: StatementParts, root: str, zone: str,
                        kinds: tuple[str, ...] = ("html", "pdf")) -> dict[str, DataFrame]:
     """Write the HTML and/or PDF statement of every request in ``parts``.
 
+    Files are named from each request's PART_SSN, DOC_ID and RUN_TS date.
     Returns the manifest (REQUEST_ID, PATH, SIZE_BYTES) of each kind.
     """
     spark = parts.requests.sparkSession
-    keys = parts.requests.select("REQUEST_ID", "PART_SSN")
+    keys = parts.requests.select("REQUEST_ID", "PART_SSN", "RUN_TS", "DOC_ID")
     out = {}
     for kind in kinds:
         if kind == "html":
@@ -71,7 +72,7 @@ def publish_statements(parts: StatementParts, root: str, run_ts: str, zone: str,
         else:
             docs = statement_pdf(parts, zone).select("REQUEST_ID", F.col("PDF").alias("CONTENT"))
         named = docs.join(keys, "REQUEST_ID").select(
-            "REQUEST_ID", document_paths(keys, "PART_SSN", run_ts, kind, zone).alias("REL_PATH"),
+            "REQUEST_ID", document_paths(kind, zone).alias("REL_PATH"),
             "CONTENT")
         out[kind] = publish(named, root, work_folder(spark, f"manifest-{kind}"))
     return out
@@ -92,7 +93,7 @@ def sink_html(spark: SparkSession, folder: str, root: str | None = None,
               run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Publish every accepted request's HTML statement; return the manifest."""
     _, parts = _statement_inputs(spark, folder, run_ts)
-    return publish_statements(parts, _output_root(spark, root), run_ts, session_zone(spark),
+    return publish_statements(parts, _output_root(spark, root), session_zone(spark),
                               ("html",))["html"]
 
 
@@ -100,7 +101,7 @@ def sink_pdf(spark: SparkSession, folder: str, root: str | None = None,
              run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Publish every accepted request's PDF statement; return the manifest."""
     _, parts = _statement_inputs(spark, folder, run_ts)
-    return publish_statements(parts, _output_root(spark, root), run_ts, session_zone(spark),
+    return publish_statements(parts, _output_root(spark, root), session_zone(spark),
                               ("pdf",))["pdf"]
 
 
@@ -121,7 +122,7 @@ def statement_report_job(spark: SparkSession, folder: str, root: str | None = No
     """
     zone = session_zone(spark)
     status, parts = _statement_inputs(spark, folder, run_ts)
-    manifests = publish_statements(parts, _output_root(spark, root), run_ts, zone)
+    manifests = publish_statements(parts, _output_root(spark, root), zone)
     summary = statement_summary(parts.lines)
     published = F.col("STATUS") == "published"
     zero = F.lit(0).cast(MONEY)

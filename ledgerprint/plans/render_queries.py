@@ -25,8 +25,9 @@ DEFAULT_RUN_TS = "2026-07-01T12:00:00Z"
 class StatementParts:
     """What a statement document is drawn from, per accepted request.
 
-    ``requests``: REQUEST_ID, PART_SSN and RUN_TS; ``headers``: projected
-    header records with REQUEST_ID; ``lines``: labelled statement lines.
+    ``requests``: REQUEST_ID, PART_SSN, RUN_TS and DOC_ID (the document's
+    name part); ``headers``: projected header records with REQUEST_ID;
+    ``lines``: labelled statement lines.
     """
 
     requests: DataFrame
@@ -35,10 +36,16 @@ class StatementParts:
 
 
 def statement_parts(accepted: DataFrame, participants: DataFrame, ledger: DataFrame,
-                    run_ts: str | F.Column = DEFAULT_RUN_TS) -> StatementParts:
-    """The inputs of both statement renderers for ``accepted`` requests."""
+                    run_ts: str | F.Column = DEFAULT_RUN_TS,
+                    doc_id: F.Column | None = None) -> StatementParts:
+    """The inputs of both statement renderers for ``accepted`` requests.
+
+    ``run_ts`` is one instant for all documents or a column of ``accepted``;
+    ``doc_id`` names each document (by default its REQUEST_ID).
+    """
     ts = F.lit(run_ts).cast("timestamp") if isinstance(run_ts, str) else run_ts
-    req = accepted.select("REQUEST_ID", "PART_SSN", ts.alias("RUN_TS"))
+    name = F.col("REQUEST_ID").cast("string") if doc_id is None else doc_id
+    req = accepted.select("REQUEST_ID", "PART_SSN", ts.alias("RUN_TS"), name.alias("DOC_ID"))
     headers = project_header(statements.statement_headers(accepted, participants),
                              keep=("REQUEST_ID",))
     lines = statements.label_lines(statements.statement_lines(accepted, ledger))

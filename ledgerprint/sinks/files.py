@@ -91,3 +91,41 @@ def publish(docs: DataFrame, root: str, manifest_dir: str, path_col: str = "REL_
     finally:
         fs.delete_dir(f"{base}/{staging_rel}")
     return docs.sparkSession.read.parquet(manifest_dir)
+
+
+MOVES = T.StructType([
+    T.StructField("SOURCE_PATH", T.StringType()),
+    T.StructField("DEST_PATH", T.StringType()),
+    T.StructField("MOVED", T.BooleanType()),
+])
+
+
+def _mover(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs as pafs
+
+    for batch in batches:
+        moved = []
+        for source, dest in zip(batch["SOURCE_PATH"], batch["DEST_PATH"]):
+            fs, src = filesystem(source)
+            _, dst = filesystem(dest)
+            if fs.get_file_info(src).type == pafs.FileType.File:
+                fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                fs.move(src, dst)
+                moved.append(True)
+            else:
+                moved.append(fs.get_file_info(dst).type == pafs.FileType.File)
+        yield pd.DataFrame({"SOURCE_PATH": batch["SOURCE_PATH"], "DEST_PATH": batch["DEST_PATH"],
+                            "MOVED": pd.Series(moved, dtype="bool")})
+
+
+def move_files(pairs: DataFrame, result_dir: str) -> DataFrame:
+    """Move every SOURCE_PATH to DEST_PATH (a rename), from the executors.
+
+    Safe to repeat: a source already gone counts as moved when its
+    destination exists.  Returns SOURCE_PATH, DEST_PATH and MOVED, written
+    once to ``result_dir``.
+    """
+    ship_package(pairs.sparkSession)
+    pairs.select("SOURCE_PATH", "DEST_PATH").mapInPandas(_mover, MOVES).write.mode(
+        "overwrite").parquet(result_dir)
+    return pairs.sparkSession.read.parquet(result_dir)
