@@ -10,8 +10,9 @@ Plan shape (one per batch of requests, whatever their number):
    distinct key tuples, not by ledger rows.
 2. That detail joins the accepted requests on the participant, with the
    request's period as a residual condition (AQE may split a skewed side).
-3. One shuffle by REQUEST_ID; subtotals, fund totals and the grand total are
-   grouped inside that partitioning and numbered by a window over the same key.
+3. One shuffle by REQUEST_ID; each detail row is fanned out to the four levels
+   and summed in one aggregation inside that partitioning, then numbered by a
+   window over the same key, all in the stage after the exchange.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprint.functions.dates import date_text
-from ledgerprint.functions.money import money_sum, round_money
+from ledgerprint.functions.money import money_sum
 from ledgerprint.functions.text import fund_label
 from ledgerprint.operators.prepare import uppercase_columns
 from ledgerprint.operators.totals import MEASURES, TEXT_KEYS, fill_keys_and_measures
@@ -67,30 +68,37 @@ def request_detail(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.repartition("REQUEST_ID")
 
 
+# Which keys each statement level keeps; the others are NULL on its lines.
+LEVEL_KEYS = (
+    ("detail", ("POST_DATE", "ACTIVITY", "FUND", "AE", "RV")),
+    ("subtotal", ("POST_DATE", "ACTIVITY")),
+    ("fund_total", ("FUND",)),
+    ("grand_total", ()),
+)
+
+
 def levels_from_detail(detail: DataFrame) -> DataFrame:
     """Detail, subtotal, fund-total and grand-total lines of request-partitioned detail.
 
-    Columns outside a line's level are NULL.  Every branch groups by REQUEST_ID
-    (plus keys), so all of them reuse the one exchange below ``detail``.
+    Every detail row is fanned out once per level (its keys outside the level
+    set to NULL) and one aggregation sums all four levels.  The fan-out is a
+    ``Generate``, which keeps the REQUEST_ID hash partitioning of ``detail``,
+    so the levels, and the numbering window after them, run in the stage that
+    reads the one REQUEST_ID exchange: the upstream join is computed once.
     """
-    rounded = [round_money(F.col(m)).alias(m) for m in MEASURES]
-    sums = [money_sum(m).alias(m) for m in MEASURES]
-    null_text = F.lit(None).cast("string")
-    null_date = F.lit(None).cast("date")
-    lines = detail.select("REQUEST_ID", "PART_SSN", F.lit("detail").alias("LINE_TYPE"),
-                          "POST_DATE", *TEXT_KEYS, *rounded)
-    subtotal = detail.groupBy("REQUEST_ID", "PART_SSN", "POST_DATE", "ACTIVITY").agg(*sums).select(
-        "REQUEST_ID", "PART_SSN", F.lit("subtotal").alias("LINE_TYPE"), "POST_DATE", "ACTIVITY",
-        null_text.alias("FUND"), null_text.alias("AE"), null_text.alias("RV"), *MEASURES)
-    fund = detail.groupBy("REQUEST_ID", "PART_SSN", "FUND").agg(*sums).select(
-        "REQUEST_ID", "PART_SSN", F.lit("fund_total").alias("LINE_TYPE"),
-        null_date.alias("POST_DATE"), null_text.alias("ACTIVITY"), "FUND",
-        null_text.alias("AE"), null_text.alias("RV"), *MEASURES)
-    grand = detail.groupBy("REQUEST_ID", "PART_SSN").agg(*sums).select(
-        "REQUEST_ID", "PART_SSN", F.lit("grand_total").alias("LINE_TYPE"),
-        null_date.alias("POST_DATE"), null_text.alias("ACTIVITY"), null_text.alias("FUND"),
-        null_text.alias("AE"), null_text.alias("RV"), *MEASURES)
-    return lines.unionByName(subtotal).unionByName(fund).unionByName(grand)
+    types = dict(detail.dtypes)
+    level_rows = []
+    for line_type, kept in LEVEL_KEYS:
+        fields = [F.lit(line_type).alias("LINE_TYPE")]
+        for key in ("POST_DATE", *TEXT_KEYS):
+            value = F.col(key) if key in kept else F.lit(None).cast(types[key])
+            fields.append(value.alias(key))
+        level_rows.append(F.struct(*fields))
+    fanned = detail.select("REQUEST_ID", "PART_SSN", *MEASURES,
+                           F.explode(F.array(*level_rows)).alias("_LEVEL"))
+    fanned = fanned.select("REQUEST_ID", "PART_SSN", "_LEVEL.*", *MEASURES)
+    return fanned.groupBy("REQUEST_ID", "PART_SSN", "LINE_TYPE", "POST_DATE", *TEXT_KEYS).agg(
+        *[money_sum(m).alias(m) for m in MEASURES])
 
 
 def report_levels(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
