@@ -20,11 +20,13 @@ from pyspark.sql import types as T
 
 from ledgerprint.session import ship_package
 
-MANIFEST = T.StructType([
-    T.StructField("REQUEST_ID", T.LongType()),
-    T.StructField("PATH", T.StringType()),
-    T.StructField("SIZE_BYTES", T.LongType()),
-])
+def manifest_schema(id_type: T.DataType) -> T.StructType:
+    """REQUEST_ID (of the documents' own id type), PATH and SIZE_BYTES."""
+    return T.StructType([
+        T.StructField("REQUEST_ID", id_type),
+        T.StructField("PATH", T.StringType()),
+        T.StructField("SIZE_BYTES", T.LongType()),
+    ])
 
 
 def filesystem(root: str):
@@ -63,7 +65,7 @@ def _writer(root: str, staging: str, path_col: str, content_col: str):
                     raise
                 sizes.append(len(data))
             yield pd.DataFrame({
-                "REQUEST_ID": batch["REQUEST_ID"].astype("int64"),
+                "REQUEST_ID": batch["REQUEST_ID"],
                 "PATH": [f"{root}/{rel}" for rel in batch[path_col]],
                 "SIZE_BYTES": pd.Series(sizes, dtype="int64"),
             })
@@ -86,7 +88,8 @@ def publish(docs: DataFrame, root: str, manifest_dir: str, path_col: str = "REL_
     fs.create_dir(f"{base}/{staging_rel}", recursive=True)
     try:
         written = docs.select("REQUEST_ID", path_col, content_col).mapInPandas(
-            _writer(root, f"{root}/{staging_rel}", path_col, content_col), MANIFEST)
+            _writer(root, f"{root}/{staging_rel}", path_col, content_col),
+            manifest_schema(docs.schema["REQUEST_ID"].dataType))
         written.write.mode("overwrite").parquet(manifest_dir)
     finally:
         fs.delete_dir(f"{base}/{staging_rel}")
