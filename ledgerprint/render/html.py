@@ -55,10 +55,13 @@ def head_row(labels: Sequence[str]) -> str:
     return "<tr>" + "".join(f"<th>{label}</th>" for label in labels) + "</tr>"
 
 
-def ordered_join(order: Column, text: Column, sep: str = "\n") -> Column:
+def ordered_join(order: Column, text: Column, sep: str = "\n", where: Column | None = None) -> Column:
     """Aggregate: the texts of a group joined in ``order`` (an explicit sort, never
-    the arrival order)."""
-    items = F.array_sort(F.collect_list(F.struct(order.alias("k"), text.alias("v"))))
+    the arrival order), optionally only those of rows matching ``where``."""
+    item = F.struct(order.alias("k"), text.alias("v"))
+    if where is not None:
+        item = F.when(where, item)
+    items = F.array_sort(F.collect_list(item))
     return F.array_join(F.transform(items, lambda x: x["v"]), sep)
 
 
@@ -108,11 +111,10 @@ def statement_html(requests: DataFrame, headers: DataFrame, labelled: DataFrame,
     REQUEST_ID; ``labelled`` the labelled statement lines.  A request without lines still gets a
     document whose footer shows only the grand-total label.
     """
-    rows = statement_rows(labelled)
-    body = rows.where(F.col("LINE_TYPE") != "grand_total").groupBy("REQUEST_ID").agg(
-        ordered_join(F.col("LINE_NO"), F.col("TR")).alias("_BODY"))
-    foot = rows.where(F.col("LINE_TYPE") == "grand_total").groupBy("REQUEST_ID").agg(
-        ordered_join(F.col("LINE_NO"), F.col("TR")).alias("_FOOT"))
+    grand = F.col("LINE_TYPE") == "grand_total"
+    parts = statement_rows(labelled).groupBy("REQUEST_ID").agg(
+        ordered_join(F.col("LINE_NO"), F.col("TR"), where=~grand).alias("_BODY"),
+        F.max(F.when(grand, F.col("TR"))).alias("_FOOT"))
     blocks = headers.groupBy("REQUEST_ID").agg(
         ordered_join(F.concat_ws("\u0000", *[F.col(n) for n, _ in HEADER_FIELDS]),
                      header_block(headers)).alias("_HEADERS"))
@@ -120,7 +122,7 @@ def statement_html(requests: DataFrame, headers: DataFrame, labelled: DataFrame,
                      "grand_total")
     stamp = run_stamp(F.col("RUN_TS"), session_zone=session_zone)
     joined = (requests.select("REQUEST_ID", "RUN_TS").join(blocks, "REQUEST_ID", "left")
-              .join(body, "REQUEST_ID", "left").join(foot, "REQUEST_ID", "left"))
+              .join(parts, "REQUEST_ID", "left"))
     html = document(
         layout.title,
         F.concat(stamp_block(stamp), F.lit(f"<h1>{layout.title}</h1>"),

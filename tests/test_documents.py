@@ -41,6 +41,14 @@ def test_pdf_text_round_trip(spark):
     expected: dict[int, list[str]] = {}
     for r in printed.orderBy("REQUEST_ID", "SECTION", "ORD").collect():
         expected.setdefault(r["REQUEST_ID"], []).append(r["TEXT"])
+    grand_rows = {r["REQUEST_ID"] for r in parts.lines.where(F.col("LINE_TYPE") == "grand_total")
+                  .select("REQUEST_ID").collect()}
+    for request_id, texts in expected.items():
+        if request_id not in grand_rows:
+            assert texts[-1].startswith("=")
+            texts.append(pdf.empty_grand_total(STATEMENT_LAYOUT))
+        else:
+            assert texts[-2].startswith("=") and "******" in texts[-1]
     assert docs and set(docs) == set(expected)
     head = pdf.column_head(STATEMENT_LAYOUT)
     n = STATEMENT_LAYOUT.rows_per_page
