@@ -188,3 +188,25 @@ def report_path(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
     s = stamp(F.lit(run_ts).cast("timestamp"), session_zone=session_zone(spark))
     return req.select("REQUEST_ID", path(F.col("PART_SSN"), s["RUN_YEAR"], s["RUN_MONTH"],
                                          s["RUN_DAY"], F.col("REQUEST_ID"), ext).alias("PATH"))
+
+
+def request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table request with the outcome a statement run gives it.
+
+    STATUS is 'published' for a routed request with a participant and both
+    period bounds, else 'rejected' with the first failing REASON
+    (unknown_report_code, bad_date, no_record).
+    """
+    return requests.request_status(read_table(spark, folder, "report_requests"),
+                                   read_table(spark, folder, "report_routes"))
+
+
+def statement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted request: its statement line count and grand-total sums.
+
+    A reconciliation of the printed statement against the ledger: the sums
+    equal the request's ledger rows in its period, each rounded to cents.
+    """
+    from ledgerprint.plans.jobs import statement_summary as summarize
+
+    return summarize(statement_lines(spark, folder))
