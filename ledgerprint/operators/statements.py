@@ -2,8 +2,9 @@
 
 Plan shape (one per batch of requests, whatever their number):
 
-1. The ledger is filled, trimmed to participants that have an accepted request
-   (a broadcast semi-join when that key set is provably small), and summed per
+1. The ledger is cut to the requests' date span and participants (an IN list
+   pushed into the scan, or a broadcast semi-join, when that key set is
+   provably small; see ``scoped_ledger``), filled, and summed per
    participant, posting date, activity, fund and flags.  The partial aggregate
    runs map-side, so a participant holding a large share of all rows never
    reaches one task whole: what is shuffled is bounded by the number of
@@ -24,32 +25,16 @@ from ledgerprint.functions.dates import date_text
 from ledgerprint.functions.money import money_sum
 from ledgerprint.functions.text import fund_label
 from ledgerprint.operators.prepare import uppercase_columns
+from ledgerprint.operators.requests import scoped_ledger
 from ledgerprint.operators.totals import MEASURES, TEXT_KEYS, fill_keys_and_measures
 
-# Accepted participants are broadcast into the ledger pre-filter only up to this
-# many distinct keys (a few tens of MB); beyond it the join itself does the filtering.
-SEMI_JOIN_KEY_LIMIT = 2_000_000
-
-LEVEL_ORDER = {"detail": 0, "subtotal": 0, "fund_total": 1, "grand_total": 2}
-
 LINE_COLUMNS = ("REQUEST_ID", "PART_SSN", "LINE_TYPE", "POST_DATE", "ACTIVITY", "FUND",
                 "AE", "RV", *MEASURES)
 
 
-def _requested_keys(accepted: DataFrame, limit: int) -> DataFrame | None:
-    keys = accepted.select("PART_SSN").distinct()
-    n = keys.limit(limit + 1).count()
-    return F.broadcast(keys) if n <= limit else None
-
-
-def participant_detail(accepted: DataFrame, ledger: DataFrame,
-                       key_limit: int = SEMI_JOIN_KEY_LIMIT) -> DataFrame:
+def participant_detail(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
     """Filled ledger summed per participant and detail key, for requested participants."""
-    led = uppercase_columns(ledger).select("PART_SSN", "POST_DATE", *TEXT_KEYS, *MEASURES)
-    led = led.where(F.col("POST_DATE").isNotNull())
-    keys = _requested_keys(accepted, key_limit)
-    if keys is not None:
-        led = led.join(keys, "PART_SSN", "left_semi")
+    led = scoped_ledger(accepted, ledger).select("PART_SSN", "POST_DATE", *TEXT_KEYS, *MEASURES)
     led = fill_keys_and_measures(led)
     return led.groupBy("PART_SSN", "POST_DATE", *TEXT_KEYS).agg(
         *[F.sum(m).alias(m) for m in MEASURES])
