@@ -171,12 +171,16 @@ def paginate(lines: DataFrame, rows_per_page: int, by: str = "REQUEST_ID") -> Da
 def statement_headers(accepted: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct header records of each accepted request's participant, text NULLs as ' '.
 
-    De-duplication runs on the header table once (not per request); the
-    distinct records then join the requests.
+    The header table is first cut to requested participants (a semi-join),
+    then de-duplicated once per participant, not once per request, and only
+    then joined to the requests: whole-row de-duplication compares the records
+    as stored, before the fill.
     """
     from ledgerprint.operators.prepare import TEXT_FILL, fill_defaults
 
-    distinct = uppercase_columns(headers).distinct()
+    h = uppercase_columns(headers)
+    wanted = accepted.select(F.col("PART_SSN").alias("_WANTED")).distinct()
+    distinct = h.join(wanted, h["SSN"] == wanted["_WANTED"], "left_semi").distinct()
     req = accepted.select("REQUEST_ID", F.col("PART_SSN").alias("_REQ_SSN"))
     joined = req.join(distinct, req["_REQ_SSN"] == distinct["SSN"], "inner")
     out = joined.select("REQUEST_ID", *[distinct[c] for c in distinct.columns])
