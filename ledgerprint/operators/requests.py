@@ -109,5 +109,5 @@ def scoped_ledger(accepted: DataFrame, ledger: DataFrame,
     if scope["n"] <= pushdown_limit:
         return led.where(F.col("PART_SSN").isin([r["PART_SSN"] for r in keys.collect()]))
     if scope["n"] <= semi_join_limit:
-        return led.join(F.broadcast(keys), "PART_SSN", "left_semi")
+        return led.join(F.broadcast(keys), "PART_SSN", "left_semi").select(*led.columns)
     return led

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from ledgerprint.plans import statement_queries
 from ledgerprint.tables import read_table
@@ -35,3 +37,21 @@ def test_grand_totals_equal_ledger_sums_in_each_period(spark):
                              r["ROW_TOTAL_SUM"])
            for r in statement_queries.statement_summary(spark, folder).collect()}
     assert got == expected
+
+
+def test_ledger_scope_paths_agree(spark):
+    from ledgerprint.operators import requests
+
+    folder = str(data_root() / "odd")
+    accepted = requests.accepted_requests(read_table(spark, folder, "report_requests"),
+                                          read_table(spark, folder, "report_routes"))
+    ledger = read_table(spark, folder, "ledger_entries")
+    in_list = requests.scoped_ledger(accepted, ledger)
+    semi = requests.scoped_ledger(accepted, ledger, pushdown_limit=0)
+    plain = requests.scoped_ledger(accepted, ledger, pushdown_limit=0, semi_join_limit=0)
+    reachable = plain.join(accepted.select(F.col("PART_SSN").alias("_K")).distinct(),
+                           plain["PART_SSN"] == F.col("_K"), "left_semi")
+    for scoped in (in_list, semi):
+        assert scoped.exceptAll(reachable).count() == 0 and reachable.exceptAll(scoped).count() == 0
+    none = accepted.where(F.lit(False))
+    assert requests.scoped_ledger(none, ledger).count() == 0
