@@ -119,3 +119,38 @@ def test_event_intake_counts_each_delivery_once(spark):
     kept = intake.filter_event_source(events.dropDuplicates(["EVENT_ID"]))
     assert out.count() == kept.count()
     assert out.groupBy("EVENT_ID").count().where(F.col("count") > 1).count() == 0
+
+
+def test_failed_statement_batch_archives_nothing_and_recovers(spark, tmp_path):
+    import pytest
+
+    folder = str(data_root() / "sf0.001")
+    triggers = sorted(read_table(spark, folder, "trigger_files").collect(), key=lambda r: r["path"])[:6]
+    inbox, output, checkpoint, archive = (str(tmp_path / n) for n in ("inbox", "out", "ckpt", "arch"))
+    triggers_to_inbox(triggers, inbox)
+    routes = read_table(spark, folder, "report_routes")
+    participants = read_table(spark, folder, "participants")
+    ledger = read_table(spark, folder, "ledger_entries")
+    blocked = tmp_path / "blocked"
+    blocked.write_text("a file where the document folder should be")
+    query = streams.start_statement_reports(spark, inbox, routes, participants, ledger, output,
+                                            checkpoint, str(blocked / "docs"), archive, "s3://")
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    query.stop()
+    inbox_files = [p for p in (tmp_path / "inbox").rglob("*") if p.is_file()]
+    assert len(inbox_files) == len(triggers)
+    assert not (tmp_path / "arch").exists() or not any(p.is_file() for p in (tmp_path / "arch").rglob("*"))
+
+    documents = str(tmp_path / "docs")
+    query = streams.start_statement_reports(spark, inbox, routes, participants, ledger, output,
+                                            checkpoint, documents, archive, "s3://")
+    query.awaitTermination()
+    query.stop()
+    rows = streams.statement_results(spark, output).collect()
+    assert sorted(r["TRIGGER_FILE"] for r in rows) == sorted(t["path"] for t in triggers)
+    published = [r for r in rows if r["HTML_PATH"] and r["PDF_PATH"]]
+    assert all(r["REASON"] is None for r in published)
+    left = {str(p.relative_to(tmp_path / "inbox")) for p in (tmp_path / "inbox").rglob("*") if p.is_file()}
+    assert left == {t["path"].split("://", 1)[1] for t in triggers} - {
+        r["TRIGGER_FILE"].split("://", 1)[1] for r in published}
