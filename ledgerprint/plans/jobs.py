@@ -60,22 +60,25 @@ def publish_statements(parts: StatementParts, root: str, zone: str,
                        kinds: tuple[str, ...] = ("html", "pdf")) -> dict[str, DataFrame]:
     """Write the HTML and/or PDF statement of every request in ``parts``.
 
-    Files are named from each request's PART_SSN, DOC_ID and RUN_TS date.
-    Returns the manifest (REQUEST_ID, PATH, SIZE_BYTES) of each kind.
+    Files are named from each request's PART_SSN, DOC_ID and RUN_TS date.  All
+    requested kinds go through one publishing job (the documents of both kinds
+    are one union of rows), so the sink runs once per batch.  Returns the
+    manifest (REQUEST_ID, PATH, SIZE_BYTES) of each kind.
     """
     spark = parts.requests.sparkSession
     keys = parts.requests.select("REQUEST_ID", "PART_SSN", "RUN_TS", "DOC_ID")
-    out = {}
+    docs = None
     for kind in kinds:
         if kind == "html":
-            docs = statement_html(parts, zone).select("REQUEST_ID", F.col("HTML").alias("CONTENT"))
+            content = statement_html(parts, zone).select(
+                "REQUEST_ID", F.encode(F.col("HTML"), "UTF-8").alias("CONTENT"))
         else:
-            docs = statement_pdf(parts, zone).select("REQUEST_ID", F.col("PDF").alias("CONTENT"))
-        named = docs.join(keys, "REQUEST_ID").select(
-            "REQUEST_ID", document_paths(kind, zone).alias("REL_PATH"),
-            "CONTENT")
-        out[kind] = publish(named, root, work_folder(spark, f"manifest-{kind}"))
-    return out
+            content = statement_pdf(parts, zone).select("REQUEST_ID", F.col("PDF").alias("CONTENT"))
+        named = content.join(keys, "REQUEST_ID").select(
+            "REQUEST_ID", document_paths(kind, zone).alias("REL_PATH"), "CONTENT")
+        docs = named if docs is None else docs.unionByName(named)
+    manifest = publish(docs, root, work_folder(spark, "manifest"))
+    return {kind: manifest.where(F.col("PATH").endswith(f".{kind}")) for kind in kinds}
 
 
 def _statement_inputs(spark: SparkSession, folder: str, run_ts: str):
