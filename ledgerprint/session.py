@@ -46,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to storage every executor can reach; "
+                         "a folder on one machine does not survive a lost executor")
     local = tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
