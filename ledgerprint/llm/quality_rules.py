@@ -46,30 +46,6 @@ def repeated_words(tokens: Column) -> Column:
             covered(starts(g)))))
 
 
-def base_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with word, symbol and repetition counts and the verdict of the base rules.
-
-    Adds n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with
-    a word, equal to an earlier line), n_repeat_words and base_failed: fewer than ten
-    words, or over a fifth of them in repeated five-word windows.  A null text counts
-    as empty, and so fails.  Columns of these names in ``docs`` are replaced.
-    """
-    body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(HAS_WORD))
-    of_words = bind(words(F.col(text)), lambda w: F.struct(
-        F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"),
-        repeated_words(w).alias("repeated")))
-    counted = with_columns(with_columns(docs, {"__counts": of_words}), {
-        "n_words": F.col("__counts.n").cast("long"),
-        "word_chars": F.col("__counts.chars").cast("long"),
-        "n_symbols": (F.size(F.split(body, SYMBOLS)) - 1).cast("long"),
-        "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("__counts.repeated").cast("long"),
-    }).drop("__counts")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return with_columns(counted, {"base_failed": failed})
-
-
 def ngram_buckets(tokens: Column, buckets: int = BUCKETS) -> Column:
     """The bucket of each word and of each pair of neighbouring words."""
     return bind(tokens, lambda t: F.concat(
@@ -114,6 +90,33 @@ def likeness(tokens: Column, ratios: list[float]) -> Column:
         F.aggregate(g, F.lit(0.0), lambda total, b: total + F.get(table, b.cast("int"))) / F.size(g)))
 
 
+def base_statistics(docs: DataFrame, text: str = "text", ratios: list[float] | None = None) -> DataFrame:
+    """``docs`` with word, symbol and repetition counts and the verdict of the base rules.
+
+    Adds n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with
+    a word, equal to an earlier line), n_repeat_words and base_failed: fewer than ten
+    words, or over a fifth of them in repeated five-word windows.  A null text counts
+    as empty, and so fails.  With ``ratios``, score is the likeness to trusted text,
+    rounded to six places.  Columns of these names in ``docs`` are replaced.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(HAS_WORD))
+    of_words = bind(words(F.col(text)), lambda w: F.struct(
+        F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"),
+        repeated_words(w).alias("repeated"),
+        *([F.round(likeness(w, ratios), 6).alias("score")] if ratios else [])))
+    counted = with_columns(with_columns(docs, {"__counts": of_words}), {
+        "n_words": F.col("__counts.n").cast("long"),
+        "word_chars": F.col("__counts.chars").cast("long"),
+        "n_symbols": (F.size(F.split(body, SYMBOLS)) - 1).cast("long"),
+        "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_repeat_words": F.col("__counts.repeated").cast("long"),
+        **({"score": F.col("__counts.score")} if ratios else {}),
+    }).drop("__counts")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return with_columns(counted, {"base_failed": failed})
+
+
 def select_documents(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
                      min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` with the base statistics, a likeness score and the column kept.
@@ -123,6 +126,5 @@ def select_documents(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     and null keys included.
     """
     ratios = bucket_ratios(docs, trusted, key, text)
-    scored = with_columns(base_statistics(docs, text), {
-        "score": F.round(likeness(words(F.col(text)), ratios), 6)})
+    scored = base_statistics(docs, text, ratios)
     return with_columns(scored, {"kept": ~F.col("base_failed") & (F.col("score") >= min_score)})
