@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerprint.llm import bpe, packing, token_counts
 from ledgerprint.llm import quality_rules as rules
 from ledgerprint.tables import read_table
 
@@ -17,3 +18,22 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     trusted = read_table(spark, folder, "labels").where("quality = 1")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return rules.select_documents(docs, trusted).drop("text")
+
+
+def encode_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text decoded from them."""
+    coded = bpe.decode(bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text"))
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """What the corpus keeps under each context limit at which that changes its pace."""
+    return token_counts.limit_table(token_counts.length_histogram(read_table(spark, folder, "documents")))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, folder, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
