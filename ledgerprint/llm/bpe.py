@@ -24,8 +24,8 @@ from ledgerprint.llm.tokens import Vocabulary, shared_vocabulary
 SPACE = r"\t-\r\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 WORD = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Documents whose words become Python objects at a time.
-SLICE = 256
+#: Documents that a task works on at a time.
+SLICE = 2048
 #: Distinct words that a task's table holds at most; beyond that it starts anew.
 TABLE_WORDS = 500_000
 
@@ -67,6 +67,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE)
 
 
+def _joined(table: pa.Array, positions: pa.Array, ends: np.ndarray) -> list[bytes]:
+    """The entries of ``table`` at ``positions``, strung together between neighbouring ``ends``."""
+    entries = table.take(positions)
+    at = np.concatenate([[0], np.cumsum(pc.binary_length(entries).to_numpy())])[ends]
+    data = b"" if entries.buffers()[2] is None else memoryview(entries.buffers()[2])
+    return [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:])]
+
+
 def encode(docs: DataFrame, text: str = "text", to: str = "ids", path: str | None = None) -> DataFrame:
     """``docs`` with the ids of each text as binary column ``to``, last; a null text has no ids.
 
@@ -79,8 +87,11 @@ def encode(docs: DataFrame, text: str = "text", to: str = "ids", path: str | Non
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(shared.value)
         for batch in _slices(batches):
-            yield _replaced(batch, pa.array([b"".join(map(table.__getitem__, words))
-                                             for words in batch.column(batch.num_columns - 1).to_pylist()], pa.binary()))
+            split_texts = batch.column(batch.num_columns - 1)
+            distinct = split_texts.flatten().dictionary_encode()
+            ids = pa.array([table[word] for word in distinct.dictionary.to_pylist()], pa.large_binary())
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(split_texts).to_numpy())])
+            yield _replaced(batch, pa.array(_joined(ids, distinct.indices, ends), pa.binary()))
 
     return split.mapInArrow(look_up, with_columns(docs, {to: F.lit(b"")}).schema)
 
@@ -97,11 +108,8 @@ def decode(docs: DataFrame, ids: str = "ids", to: str = "decoded", path: str | N
         pieces = shared.value.table()
         for batch in _slices(batches):
             rows = batch.column(batch.num_columns - 1).to_pylist()
-            joined = pieces.take(pa.array(np.frombuffer(b"".join(rows), "<u4")))
-            ends = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy())])
-            cuts = ends[np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])])]
-            text = b"".join(joined.to_pylist())
-            yield _replaced(batch, pa.array([text[a:b].decode("utf-8", "replace")
-                                             for a, b in zip(cuts[:-1], cuts[1:])], pa.string()))
+            ends = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])])
+            texts = _joined(pieces, pa.array(np.frombuffer(b"".join(rows), "<u4")), ends)
+            yield _replaced(batch, pa.array([t.decode("utf-8", "replace") for t in texts], pa.string()))
 
     return packed.mapInArrow(join_pieces, with_columns(docs, {to: F.lit("")}).schema)
