@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerprint.llm.tokens import shared_vocabulary
 
-#: Neighbouring lengths that are summed in one window partition.
+#: Neighbouring lengths that are gathered in one row, and summed in one window partition.
 SPAN = 1024
 
 
@@ -44,21 +44,23 @@ def limit_table(histogram: DataFrame) -> DataFrame:
     row of the shorter one answers: kept_tokens then grows by longer_docs for each token more.
     """
     tokens = F.col("n_tokens") * F.col("n_docs")
-    spanned = histogram.withColumn("span", F.floor(F.col("n_tokens") / SPAN))
-    spans = spanned.groupBy("span").agg(F.sum("n_docs").alias("span_docs"), F.sum(tokens).alias("span_tokens"))
-    above = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = histogram.groupBy(F.floor(F.col("n_tokens") / SPAN).alias("span")).agg(
+        F.sum("n_docs").alias("span_docs"), F.sum(tokens).alias("span_tokens"),
+        F.collect_list(F.struct("n_tokens", "n_docs")).alias("lengths"))
     every = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    above = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     longer = Window.partitionBy("span").orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, -1)
 
     def suffix(inside: Column, beyond: str) -> Column:
-        return F.coalesce(F.sum(inside).over(longer), F.lit(0)) + F.col(beyond)
+        return F.coalesce(F.sum(inside).over(longer), F.lit(0)) + F.coalesce(F.col(beyond), F.lit(0))
 
-    carried = spans.select(
-        "span", F.coalesce(F.sum("span_docs").over(above), F.lit(0)).alias("above_docs"),
-        F.coalesce(F.sum("span_tokens").over(above), F.lit(0)).alias("above_tokens"),
-        F.sum("span_docs").over(every).alias("total_docs"), F.sum("span_tokens").over(every).alias("total_tokens"))
     return (
-        spanned.join(carried, "span")
+        spans.select(
+            "span", F.sum("span_docs").over(above).alias("above_docs"),
+            F.sum("span_tokens").over(above).alias("above_tokens"),
+            F.sum("span_docs").over(every).alias("total_docs"), F.sum("span_tokens").over(every).alias("total_tokens"),
+            "lengths")
+        .select("*", F.inline("lengths"))
         .withColumn("longer_docs", suffix(F.col("n_docs"), "above_docs"))
         .withColumn("longer_tokens", suffix(tokens, "above_tokens"))
         .withColumn("whole_docs", F.col("total_docs") - F.col("longer_docs"))
