@@ -25,9 +25,9 @@ SPACE = r"\t-\r\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{2
 WORD = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Documents that a task works on at a time.
-SLICE = 2048
+SLICE = 512
 #: Distinct words that a task's table holds at most; beyond that it starts anew.
-TABLE_WORDS = 500_000
+TABLE_WORDS = 200_000
 
 
 def token_words(text: Column, special: list[str]) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprint.llm import bpe, packing, token_counts
+from ledgerprint.llm import bpe, language_id, near_duplicates, packing, quality_classifier, sharding, token_counts, warc
 from ledgerprint.llm import quality_rules as rules
+from ledgerprint.session import work_folder
 from ledgerprint.tables import read_table
 
 
@@ -37,3 +38,46 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pack(read_table(spark, folder, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document by its word pairs, and whether it is the one to keep."""
+    return near_duplicates.group(read_table(spark, folder, "documents"), width=2)
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, of 24 with nearly equal bytes, and its place there."""
+    return sharding.assign(read_table(spark, folder, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page and return what reading the archives gives back."""
+    path = f"{work_folder(spark, 'archives')}/pages"
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    page = F.regexp_extract("record_id", r"(-?\d+)>$", 1).cast("long")
+    first = F.regexp_extract("refers_to", r"(-?\d+)>$", 1).cast("long")
+    return warc.read_archives(spark, path).select(
+        page.alias("page_id"), F.col("payload_bytes").cast("long"), "payload_digest", "record_type",
+        first.alias("refers_to"))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Marks the third of all documents that no model learns from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    profiles = language_id.learn(docs.where(~held_out()))
+    return language_id.identify(docs.select("doc_id", "text", held_out().alias("held_out")), profiles).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from labels of those not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_classifier.learn(docs, read_table(spark, folder, "labels").where(~held_out()))
+    scored = quality_classifier.score(docs.withColumn("held_out", held_out()), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
