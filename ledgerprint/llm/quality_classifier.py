@@ -50,9 +50,9 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     rolling = np.zeros(max(len(b) - 7, 0), np.uint64)
     for k in range(8):
         rolling = rolling << np.uint64(8) | b[k:len(b) - 7 + k].astype(np.uint64)
-    runs = np.unique((rolling * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
+    runs = np.sort((rolling * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
                      | passage[:len(rolling)] << 24)
-    distinct = np.bincount(runs >> 24, minlength=total)
+    distinct = np.bincount(runs[np.diff(runs, prepend=-1) != 0] >> 24, minlength=total)
     return np.hstack([np.sqrt(single.reshape(total, -1) / sizes), np.sqrt(double.reshape(total, -1) / sizes),
                       distinct[:, None] / sizes, np.bincount(passage, minlength=total)[:, None] / PASSAGE_BYTES]
                      ).astype(np.float32), counts
