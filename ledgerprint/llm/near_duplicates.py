@@ -146,16 +146,32 @@ def _linked_classes(classes: DataFrame, docs: DataFrame, key: str, text: str, wi
         labels = _relabelled(labels, written(_similar(pairs(to_leader), sets, percent), "links"))
 
     now, leaders = placed(0)
-    now = written(now.join(leaders.select("band", "other_component"), "band"), "unsettled")
-    outside = now.where("component != other_component").join(classes.select("id", "bands"), "id")
-    inside = now.join(outside.select("band").distinct(), "band", "left_semi").join(
-        classes.select("id", "bands"), "id").select(
-        "band", F.col("id").alias("other"), F.col("component").alias("with"), F.col("size").alias("other_size"),
-        F.col("bands").alias("other_bands"), (F.col("component") == F.col("other_component")).alias("led"))
-    across = outside.join(inside, "band").where(
-        (F.col("component") != F.col("with")) & (F.col("led") | (F.col("id") < F.col("other"))) & close
-        & (F.size(F.array_intersect("bands", "other_bands")) > 1))
-    return _relabelled(labels, written(_similar(pairs(across), sets, percent), "links"))
+    larger = shared.where("n > 2").select("band").join(leaders, "band", "left_semi")
+    apart = now.join(larger, "band", "left_semi").select("id", "component").distinct()
+    return _relabelled(labels, written(_similar(_sharing_rare(apart.join(sets, "id"), percent), sets, percent), "links"))
+
+
+def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of different components that can still be similar, by their rarest shingles.
+
+    If two sets overlap enough, then in any common order of shingles they also share one of
+    their first few; how few follows from their sizes.  With rare shingles first, sets that
+    merely have a passage in common seldom meet.
+    """
+    each = written(sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
+    known = each.groupBy("shingle").agg(F.count("*").alias("n"))
+    first = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
+    ranked = written(
+        each.join(known, "shingle").groupBy("id", "component", "size").agg(
+            F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+        .select("id", "component", "size", F.posexplode(F.slice("ranked", F.lit(1), first.cast("int"))).alias("at", "rare"))
+        .where("rare.n > 1").select("id", "component", "size", "at", F.col("rare.shingle").alias("shingle")), "rare")
+    other = ranked.toDF("b", "other", "other_size", "other_at", "shingle")
+    needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
+    return ranked.withColumnRenamed("id", "a").join(other, "shingle").where(
+        (F.col("a") < F.col("b")) & (F.col("component") != F.col("other"))
+        & (F.col("at") <= F.col("size") - needed) & (F.col("other_at") <= F.col("other_size") - needed)
+    ).select("a", "b").distinct()
 
 
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -168,9 +184,9 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int =
     and is kept.  So is a row without a key, whose component_id is null.
 
     Classes that share a band are first compared with one leader per band, twice, with
-    different leaders.  Only those still apart from their leader's component are then
-    compared with the others of the band, if they agree in two bands at least; so the work
-    on a large group of near copies grows with its size, not with its pairs.
+    different leaders.  Where a band still has several components, its classes are then
+    compared if their rarest shingles allow them to be similar; so the work on a large group
+    of near copies grows with its links, not with its pairs.
     """
     documents = written(signed(docs, key, text, width), "signed")
     classes = written(documents.where("size > 0 and id is not null").groupBy("size", "same").agg(
