@@ -26,10 +26,12 @@ def money_sum(col: Column | str) -> Column:
 
 
 def parse_amount(text: Column) -> Column:
-    """Read an amount text as an exact number rounded to cents; NULL if unreadable."""
+    """Read an amount text as an exact number rounded to cents.
+
+    NULL if it is unreadable or has more digits than ``decimal(18,2)`` holds.
+    """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    exact = F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast("decimal(38,12)"))
-    return round_money(exact)
+    return F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast(MONEY))
 
 
 def lenient_number(text: Column) -> Column:
