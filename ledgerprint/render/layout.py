@@ -39,7 +39,8 @@ STATEMENT_LAYOUT = Layout(
     title="Transaction History Statement",
     columns=("", "", "Post Date", "Pay Date", "Activity", "AE", "RV", "Fund", "Employee",
              "Automatic", "Matching", "Row Total"),
-    widths=(0, 0, 10, 10, 24, 3, 3, 6, 14, 14, 14, 14),
+    # The last four hold any decimal(18,2); longer texts in the others are wrapped.
+    widths=(0, 0, 10, 10, 16, 3, 3, 8, 20, 20, 20, 20),
 )
 
 PLAN_YEAR_LAYOUT = Layout(

@@ -52,6 +52,8 @@ def test_pdf_text_round_trip(spark):
     assert docs and set(docs) == set(expected)
     head = pdf.column_head(STATEMENT_LAYOUT)
     n = STATEMENT_LAYOUT.rows_per_page
+    width = pdf.max_chars(STATEMENT_LAYOUT)
+    expected = {k: [t[i:i + width] for t in v for i in range(0, max(len(t), 1), width)] for k, v in expected.items()}
     for request_id, row in docs.items():
         body = bytes(row["PDF"])
         assert body.startswith(b"%PDF-1.4") and body.rstrip().endswith(b"%%EOF")
@@ -61,7 +63,7 @@ def test_pdf_text_round_trip(spark):
         for i, page in enumerate(pages, start=1):
             assert page[0] == head and page[-1] == f"Page {i} of {len(pages)}"
             read_back.extend(page[2:-2])
-        want = [t[: pdf.max_chars(STATEMENT_LAYOUT)] for t in expected[request_id]]
+        want = expected[request_id]
         if row["ERROR"] is None:
             assert read_back == want
 
@@ -115,3 +117,16 @@ def test_published_files_equal_rendered_documents(spark, tmp_path):
         assert data.decode("utf-8") == rendered[m["REQUEST_ID"]]
     leftovers = [p for p in root.rglob("*") if p.is_file() and not p.name.endswith(".html")]
     assert not leftovers
+
+
+def test_pdf_keeps_long_values_whole(spark):
+    # made-up statement line: a long activity, a fund of eight letters, the largest amount
+    from decimal import Decimal
+
+    values = ["", "", "01-02/2020", "", "Contribution of a very long name indeed", "", "", "L Income",
+              *[Decimal("-9999999999999999.99")] * 4]
+    row = spark.range(1).select(pdf.fixed_width([F.lit(v) for v in values], STATEMENT_LAYOUT.widths, 8).alias("x")).first()
+    assert row.x[0].count("-9999999999999999.99") == 4 and "L Income" in row.x[0]
+    start = 10 + 1 + 10 + 1
+    assert "".join(line[start:start + 16] for line in row.x).rstrip() == values[4]
+    assert all(len(line) <= pdf.max_chars(STATEMENT_LAYOUT) for line in row.x)
