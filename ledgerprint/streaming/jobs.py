@@ -32,10 +32,6 @@ from ledgerprint.streaming.inbox import (
     inbox_stream,
 )
 
-# Repeated deliveries of an event are recognised while they arrive within this
-# much event time of each other; the deduplication state is bounded by it.
-EVENT_DEDUP_DELAY = "1 day"
-
 STATEMENT_COLUMNS = (*REQUEST_COLUMNS, "LINE_COUNT", *SUMS, "HTML_PATH", "PDF_PATH")
 
 
@@ -65,18 +61,18 @@ def start_trigger_intake(spark: SparkSession, inbox: str, routes: DataFrame, out
 
 
 def start_event_intake(spark: SparkSession, events: DataFrame, parsed_triggers: DataFrame,
-                       output: str, checkpoint: str, dedup_delay: str = EVENT_DEDUP_DELAY,
+                       output: str, checkpoint: str,
                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Turn a stream of file-arrival events into routed requests, each event once.
 
     ``events`` is a streaming DataFrame (EVENT_ID, RECEIVED_AT, BODY) and
     ``parsed_triggers`` the static output of :func:`intake.trigger_requests`.
-    A repeated delivery is dropped by event id, also across batches and
-    restarts; the state behind it is kept for ``dedup_delay`` of event time.
+    A repeated delivery is dropped by event id, however late it comes, also
+    across batches and restarts.  The state behind it holds every id seen; for
+    long streams keep it on disk with Spark's RocksDB state store.
     Rows go to a Parquet sink at ``output`` (exactly once with the checkpoint).
     """
-    ev = (uppercase_columns(events).withWatermark("RECEIVED_AT", dedup_delay)
-          .dropDuplicatesWithinWatermark(["EVENT_ID"]))
+    ev = uppercase_columns(events).dropDuplicates(["EVENT_ID"])
     rows = intake.event_requests(ev, parsed_triggers)
     writer = rows.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
