@@ -46,12 +46,18 @@ def repeated_words(tokens: Column) -> Column:
             covered(starts(g)))))
 
 
-def ngram_buckets(tokens: Column, buckets: int = BUCKETS) -> Column:
-    """The bucket of each word and of each pair of neighbouring words."""
-    return bind(tokens, lambda t: F.concat(
-        F.transform(t, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets))),
-        F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))),
-                    lambda w, i: F.pmod(F.xxhash64(F.get(t, i), w), F.lit(buckets)))))
+def word_hashes(tokens: Column) -> Column:
+    """Each word as a 64-bit hash, from which all n-grams are then made."""
+    return F.transform(tokens, lambda w: F.xxhash64(w))
+
+
+def ngram_buckets(hashes: Column, buckets: int = BUCKETS) -> Column:
+    """The bucket of each hashed word and of each pair of neighbours; ``buckets`` is a power of two."""
+    low = F.lit(buckets - 1)
+    return bind(hashes, lambda h: F.concat(
+        F.transform(h, lambda x: x.bitwiseAND(low)),
+        F.transform(F.slice(h, 2, F.greatest(F.size(h) - 1, F.lit(0))),
+                    lambda x, i: x.bitwiseXOR(F.shiftleft(F.get(h, i), 1)).bitwiseAND(low))))
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
@@ -70,7 +76,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     counts = (
         docs.select(F.col(key).alias("__key"), words(F.col(text)).alias("__words"))
         .join(F.broadcast(chosen), "__key", "left")
-        .select("__trusted", F.explode(ngram_buckets(F.col("__words"), buckets)).alias("bucket"))
+        .select("__trusted", F.explode(ngram_buckets(word_hashes(F.col("__words")), buckets)).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("n"), F.count("__trusted").alias("trusted"))
         .collect())
     corpus = sum(r["n"] for r in counts)
@@ -82,10 +88,10 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     return ratios
 
 
-def likeness(tokens: Column, ratios: list[float]) -> Column:
-    """The mean ratio of a document's n-grams; 0 without words."""
+def likeness(hashes: Column, ratios: list[float]) -> Column:
+    """The mean ratio of the n-grams of a document's hashed words; 0 without words."""
     table = F.split(F.lit(" ".join(f"{x:.6f}" for x in ratios)), " ").cast("array<double>")
-    grams = ngram_buckets(tokens, len(ratios))
+    grams = ngram_buckets(hashes, len(ratios))
     return bind(grams, lambda g: F.when(F.size(g) == 0, F.lit(0.0)).otherwise(
         F.aggregate(g, F.lit(0.0), lambda total, b: total + F.get(table, b.cast("int"))) / F.size(g)))
 
@@ -101,10 +107,10 @@ def base_statistics(docs: DataFrame, text: str = "text", ratios: list[float] | N
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(HAS_WORD))
-    of_words = bind(words(F.col(text)), lambda w: F.struct(
+    of_words = bind(words(F.col(text)), lambda w: bind(word_hashes(w), lambda h: F.struct(
         F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"),
-        repeated_words(w).alias("repeated"),
-        *([F.round(likeness(w, ratios), 6).alias("score")] if ratios else [])))
+        repeated_words(h).alias("repeated"),
+        *([F.round(likeness(h, ratios), 6).alias("score")] if ratios else []))))
     counted = with_columns(with_columns(docs, {"__counts": of_words}), {
         "n_words": F.col("__counts.n").cast("long"),
         "word_chars": F.col("__counts.chars").cast("long"),
