@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerprint.functions.money import MONEY, money_sum
+from ledgerprint.functions.money import MONEY, money_sum, round_money
 from ledgerprint.operators.prepare import TEXT_FILL, uppercase_columns
-from ledgerprint.operators.sequence import number_rows
 
 BALANCES = ("EMPLOYEE_BALANCE", "AUTOMATIC_BALANCE", "MATCHING_BALANCE", "ACT_BAL_ROW_TOTAL")
 TOTAL_NAMES = ("EMPLOYEE_BALANCE_TOTAL", "AUTOMATIC_BALANCE_TOTAL", "MATCHING_BALANCE_TOTAL",
@@ -37,43 +36,45 @@ def balance_lines(snapshots: DataFrame, by: Sequence[str] = ("REQUEST_ID",),
                   order: str = "SEQ") -> DataFrame:
     """Lines of the balance section, numbered per report by LINE_NO.
 
-    Section 0 holds the balance rows in ``order`` (the first labelled
-    'Current Account Balance' with its fund, the rest with their activity and no
-    fund), 1 a separator, 2 the fund totals by fund, 3 a closing separator.
-    Fields a line type lacks are NULL.
+    First the balance rows in ``order`` (the first labelled 'Current Account
+    Balance' with its fund, the rest with their activity and no fund), then a
+    separator, the fund totals by fund, and a closing separator.  Fields a line type
+    lacks are NULL.
+
+    All is computed by windows within each report, so the snapshots are read and
+    shuffled once: a report's last row brings the separators along, and the first row
+    of each fund that fund's total.
     """
-    s = uppercase_columns(snapshots)
-    rn = F.row_number().over(Window.partitionBy(*by).orderBy(order))
-    null_date = F.lit(None).cast("date")
-    null_text = F.lit(None).cast("string")
-    null_money = F.lit(None).cast(MONEY)
-    ranked = s.withColumn("_RN", rn)
-    rows = ranked.select(
-        *by, F.lit(0).alias("_SECTION"), F.col("_RN").cast("string").alias("_SORT"),
-        F.col("_RN").alias("_RN"), F.lit("balance").alias("LINE_TYPE"),
-        F.col("POST_DATE1").alias("POST_DATE"), F.col("PAY_DATE1").alias("PAY_DATE"),
-        F.when(F.col("_RN") == 1, F.lit(CURRENT_BALANCE_LABEL))
-         .otherwise(_text("ACTIVITY1")).alias("ACTIVITY_TEXT"),
-        _text("AE1").alias("AE"), _text("RV1").alias("RV"),
-        F.when(F.col("_RN") == 1, _text("FUND_SHORT_NAME")).otherwise(F.lit("")).alias("FUND_TEXT"),
-        *[F.coalesce(F.col(b), F.lit(0).cast(MONEY)).alias(m) for b, m in zip(BALANCES, LINE_MEASURES)])
-    reports = s.select(*by).distinct()
-
-    def separator(section: int) -> DataFrame:
-        return reports.select(
-            *by, F.lit(section).alias("_SECTION"), F.lit("").alias("_SORT"), F.lit(0).alias("_RN"),
-            F.lit("separator").alias("LINE_TYPE"), null_date.alias("POST_DATE"),
-            null_date.alias("PAY_DATE"), F.lit(SEPARATOR).alias("ACTIVITY_TEXT"),
-            null_text.alias("AE"), null_text.alias("RV"), null_text.alias("FUND_TEXT"),
-            *[null_money.alias(m) for m in LINE_MEASURES])
-
-    totals = balance_fund_totals(snapshots, by).select(
-        *by, F.lit(2).alias("_SECTION"), F.col("FUND_SUM").alias("_SORT"), F.lit(0).alias("_RN"),
-        F.lit("fund_total").alias("LINE_TYPE"), null_date.alias("POST_DATE"),
-        null_date.alias("PAY_DATE"), null_text.alias("ACTIVITY_TEXT"), null_text.alias("AE"),
-        null_text.alias("RV"), F.col("FUND_SUM").alias("FUND_TEXT"),
-        *[F.col(t).alias(m) for t, m in zip(TOTAL_NAMES, LINE_MEASURES)])
-    lines = rows.unionByName(separator(1)).unionByName(totals).unionByName(separator(3))
-    numbered = number_rows(lines, by, ["_SECTION", "_RN", "_SORT"], "LINE_NO")
-    return numbered.select(*by, "LINE_NO", "LINE_TYPE", "POST_DATE", "PAY_DATE", "ACTIVITY_TEXT",
-                           "AE", "RV", "FUND_TEXT", *LINE_MEASURES)
+    report = Window.partitionBy(*by)
+    of_fund = Window.partitionBy(*by, "_FUND")
+    rows = uppercase_columns(snapshots).withColumns({
+        "_FUND": _text("FUND_SHORT_NAME"),
+        **{b: F.coalesce(F.col(b), F.lit(0)).cast(MONEY) for b in BALANCES}})
+    rows = rows.withColumns({
+        "_RN": F.row_number().over(report.orderBy(order)), "_ROWS": F.count(F.lit(1)).over(report),
+        "_FUND_NO": F.dense_rank().over(report.orderBy("_FUND")),
+        "_IN_FUND": F.row_number().over(of_fund.orderBy(order)),
+        **{f"_TOTAL_{b}": round_money(F.sum(b).over(of_fund)) for b in BALANCES},
+    }).withColumn("_FUNDS", F.max("_FUND_NO").over(report))
+
+    def line(number: Column, kind: str, **values: Column) -> Column:
+        types = {"POST_DATE": "date", "PAY_DATE": "date", "ACTIVITY_TEXT": "string", "AE": "string", "RV": "string",
+                 "FUND_TEXT": "string", **dict.fromkeys(LINE_MEASURES, MONEY)}
+        return F.struct(number.cast("int").alias("LINE_NO"), F.lit(kind).alias("LINE_TYPE"),
+                        *[values.get(name, F.lit(None)).cast(kind_of).alias(name) for name, kind_of in types.items()])
+
+    def separator(number: Column) -> Column:
+        return F.when(last, line(number, "separator", ACTIVITY_TEXT=F.lit(SEPARATOR)))
+
+    first, last = F.col("_RN") == 1, F.col("_RN") == F.col("_ROWS")
+    balance = line(
+        F.col("_RN"), "balance", POST_DATE=F.col("POST_DATE1"), PAY_DATE=F.col("PAY_DATE1"),
+        ACTIVITY_TEXT=F.when(first, F.lit(CURRENT_BALANCE_LABEL)).otherwise(_text("ACTIVITY1")),
+        AE=_text("AE1"), RV=_text("RV1"), FUND_TEXT=F.when(first, F.col("_FUND")).otherwise(F.lit("")),
+        **{m: F.col(b) for b, m in zip(BALANCES, LINE_MEASURES)})
+    total = F.when(F.col("_IN_FUND") == 1, line(
+        F.col("_ROWS") + 1 + F.col("_FUND_NO"), "fund_total", FUND_TEXT=F.col("_FUND"),
+        **{m: F.col(f"_TOTAL_{b}") for b, m in zip(BALANCES, LINE_MEASURES)}))
+    lines = F.array_compact(F.array(balance, separator(F.col("_ROWS") + 1), total,
+                                    separator(F.col("_ROWS") + F.col("_FUNDS") + 2)))
+    return rows.select(*by, F.inline(lines))

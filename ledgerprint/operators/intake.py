@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerprint.functions.text import extract_event, split_lines, split_trigger_record
 from ledgerprint.operators.prepare import uppercase_columns
-from ledgerprint.operators.requests import broadcast_if_small
 
 # Event source of object-store notifications.
 OBJECT_STORE_SOURCE = "aws:s3"
@@ -85,7 +84,6 @@ def route_and_check(parsed: DataFrame, routes: DataFrame) -> DataFrame:
     its end is not a reject; such a request simply selects no ledger rows.
     """
     rt = uppercase_columns(routes).select(F.col("REPORT_CODE").alias("_ROUTE_CODE"), "JOB_NAME")
-    rt = broadcast_if_small(rt)
     joined = parsed.join(rt, parsed["REPORT_CODE"] == rt["_ROUTE_CODE"], "left").drop("_ROUTE_CODE")
     reason = (
         F.when(F.col("RECORD").isNull() | (F.col("RECORD") == ""), F.lit("no_record"))

@@ -7,34 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerprint.operators.prepare import uppercase_columns
 
-# Config tables such as the report routes are broadcast only below this many rows;
-# above it the joins fall back to a shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-# Up to this many requested participants (one micro-batch of triggers) are
-# written into the ledger scan as an IN filter: Parquet tests a short list
-# exactly against row-group statistics and a longer one as its key range.
-PUSHDOWN_KEY_LIMIT = 1_000
-# Up to this many, requested participants pre-filter the ledger through a
-# broadcast semi-join (a few tens of MB); beyond it the request join filters.
-SEMI_JOIN_KEY_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded too.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def route_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Every request with the JOB_NAME its report code routes to (exact match), or NULL."""
     req = uppercase_columns(requests)
     rt = uppercase_columns(routes).select(
         F.col("REPORT_CODE").alias("_ROUTE_CODE"), F.col("JOB_NAME"))
-    rt = broadcast_if_small(rt)
     joined = req.join(rt, req["REPORT_CODE"] == rt["_ROUTE_CODE"], "left")
     return joined.drop("_ROUTE_CODE")
 
@@ -86,28 +63,20 @@ def join_ledger(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.select("REQUEST_ID", *[led[c] for c in led.columns])
 
 
-def scoped_ledger(accepted: DataFrame, ledger: DataFrame,
-                  pushdown_limit: int = PUSHDOWN_KEY_LIMIT,
-                  semi_join_limit: int = SEMI_JOIN_KEY_LIMIT) -> DataFrame:
+def scoped_ledger(accepted: DataFrame, ledger: DataFrame, whole_past: bool = False) -> DataFrame:
     """The upper-cased ledger cut to what ``accepted`` requests can reach.
 
-    Two filters go into the scan: POST_DATE inside the span from the earliest
-    period start to the latest period end, and, for at most ``pushdown_limit``
-    participants, PART_SSN IN (their keys).  Both are pushed to Parquet, so a
-    ledger laid out by date or by participant is read only where it matters.
-    For more participants (up to ``semi_join_limit``, counted exactly in the
-    same one-row aggregate as the span) a broadcast semi-join filters instead;
-    beyond that the request join itself does.  Rows with no posting date never fall in a period and drop.
+    POST_DATE lies in the span from the earliest period start to the latest period
+    end, which is pushed into the scan; with ``whole_past`` only the end counts.  A
+    semi-join keeps the requested participants; Spark chooses how to run it from the
+    sizes it knows.  Rows with no posting date never fall in a period and drop.
     """
     led = uppercase_columns(ledger)
-    scope = accepted.agg(F.min("POST_DATE_START").alias("lo"), F.max("POST_DATE_END").alias("hi"),
-                         F.count_distinct("PART_SSN").alias("n")).first()
-    if scope["lo"] is None:
+    span = accepted.agg(F.min("POST_DATE_START").alias("lo"), F.max("POST_DATE_END").alias("hi")).first()
+    if span["hi"] is None:
         return led.where(F.lit(False))
-    led = led.where(F.col("POST_DATE").between(F.lit(scope["lo"]), F.lit(scope["hi"])))
-    keys = accepted.select("PART_SSN").distinct()
-    if scope["n"] <= pushdown_limit:
-        return led.where(F.col("PART_SSN").isin([r["PART_SSN"] for r in keys.collect()]))
-    if scope["n"] <= semi_join_limit:
-        return led.join(F.broadcast(keys), "PART_SSN", "left_semi").select(*led.columns)
-    return led
+    led = led.where(F.col("POST_DATE") <= F.lit(span["hi"]))
+    if not whole_past:
+        led = led.where(F.col("POST_DATE") >= F.lit(span["lo"]))
+    wanted = accepted.select(F.col("PART_SSN").alias("_WANTED")).distinct()
+    return led.join(wanted, led["PART_SSN"] == wanted["_WANTED"], "left_semi")

@@ -38,6 +38,25 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     return df.withColumn(name, F.row_number().over(_window(by, order)).cast("int"))
 
 
+def number_large_groups(df: DataFrame, by: Sequence[str], lead: Column, order: Sequence[Column | str],
+                        name: str = "ROW_NO") -> DataFrame:
+    """Like :func:`number_rows`, for groups that may be too large for one task.
+
+    ``lead`` is a never-null value by which ``order`` sorts first, such as a date.  Rows
+    are numbered within each group and lead value, and the rows of earlier lead values,
+    counted beforehand, are added.  ``df`` is read twice, so pass a written table.
+    """
+    led = df.withColumn("_LEAD", lead)
+    counts = led.groupBy(*by, "_LEAD").agg(F.count(F.lit(1)).alias("_N"))
+    earlier = _window(by, ["_LEAD"]).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*[F.col(c).alias(f"_OF_{c}") for c in (*by, "_LEAD")],
+                           F.coalesce(F.sum("_N").over(earlier), F.lit(0)).alias("_BEFORE"))
+    numbered = number_rows(led, [*by, "_LEAD"], order, name)
+    same = [numbered[c].eqNullSafe(before[f"_OF_{c}"]) for c in (*by, "_LEAD")]
+    return numbered.join(before, same).select(
+        *df.columns, (F.col(name) + F.col("_BEFORE")).cast("int").alias(name))
+
+
 def sort_detail(rows: DataFrame, by: Sequence[str] = ("PART_SSN",)) -> DataFrame:
     """Number detail and tagged subtotal rows by posting date (NULL first), activity,
     fund, AE and RV in code-point order, then the measures.
@@ -45,8 +64,8 @@ def sort_detail(rows: DataFrame, by: Sequence[str] = ("PART_SSN",)) -> DataFrame
     Spark compares strings by UTF-8 bytes, which is code-point order, so a
     subtotal's sentinel fund 'ZZ' sorts before lower-case funds.
     """
-    order = [F.col("POST_DATE").asc_nulls_first(), "ACTIVITY", "FUND", "AE", "RV", *MEASURES]
-    return number_rows(rows, by, order)
+    date = F.coalesce(date_text(F.col("POST_DATE")), F.lit(""))
+    return number_large_groups(rows, by, date, ["ACTIVITY", "FUND", "AE", "RV", *MEASURES])
 
 
 def composite_key(date: Column, activity: Column, fund: Column) -> Column:
@@ -62,7 +81,8 @@ def sort_composite_key(rows: DataFrame, by: Sequence[str] = ("PART_SSN",)) -> Da
     Ties are broken by AE, RV and the measures.
     """
     key = composite_key(F.col("POST_DATE"), F.col("ACTIVITY"), F.col("FUND"))
-    return number_rows(rows, by, [key, "AE", "RV", *MEASURES])
+    date = F.coalesce(date_text(F.col("POST_DATE")), F.lit("None"))
+    return number_large_groups(rows, by, date, [key, "AE", "RV", *MEASURES])
 
 
 def row_position(df: DataFrame, by: Sequence[str] = ("REQUEST_ID",),
@@ -159,23 +179,27 @@ def plan_year_lines(df: DataFrame, by: Sequence[str] = ("REQUEST_ID",),
 
     Detail amounts are printed as given (NULL as ''); subtotal amounts are the
     exact sums with two decimals.
+
+    A segment's last row carries its subtotal as running totals, so both lines come from
+    that row and the extract is read and shuffled once.
     """
     seq_col = order[0]
-    w = _window(by, order)
-    prev = F.lag(key).over(w)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    year_text = F.when(first | ~prev.eqNullSafe(F.col(key)),
-                       F.coalesce(F.col(key).cast("string"), F.lit(""))).otherwise(F.lit(""))
-    detail = df.select(
-        *by, F.row_number().over(w).alias("_RN"), F.lit(0).alias("_IS_SUB"),
-        F.lit("detail").alias("LINE_TYPE"), F.col(seq_col).cast("int").alias(seq_col),
-        year_text.alias("YEAR_TEXT"), F.coalesce(F.col("ACTIVITY"), F.lit("")).alias("ACTIVITY"),
-        *[F.coalesce(F.col(a), F.lit("")).alias(a) for a in amounts])
-    subs = plan_year_subtotals(df, by, order, key, amounts, merge_leading_singleton).select(
-        *by, F.col("LAST_RN").alias("_RN"), F.lit(1).alias("_IS_SUB"),
-        F.lit("subtotal").alias("LINE_TYPE"), F.lit(None).cast("int").alias(seq_col),
-        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("YEAR_TEXT"), "ACTIVITY",
-        *[F.col(a).cast("string").alias(a) for a in amounts])
-    lines = detail.unionByName(subs)
-    numbered = number_rows(lines, by, ["_RN", "_IS_SUB"], "LINE_NO")
-    return numbered.select(*by, "LINE_NO", "LINE_TYPE", seq_col, "YEAR_TEXT", "ACTIVITY", *amounts)
+    w = _window(by, ["RN"])
+    rows = running_totals(df, by, order, key, amounts, merge_leading_singleton)
+    year = F.coalesce(F.col(key).cast("string"), F.lit(""))
+    repeated = (F.col("RN") > 1) & F.lag(key).over(w).eqNullSafe(F.col(key))
+    enough = F.count(F.lit(1)).over(Window.partitionBy(*by)) >= (2 if merge_leading_singleton else 1)
+    ends = ~F.lead("SEGMENT").over(w).eqNullSafe(F.col("SEGMENT"))
+    rows = rows.withColumns({"_YEAR_TEXT": F.when(repeated, F.lit("")).otherwise(year), "_CLOSES": enough & ends})
+
+    def line(number: Column, kind: str, seq: Column, year_text: Column, activity: Column, values: list[Column]) -> Column:
+        return F.struct(number.cast("int").alias("LINE_NO"), F.lit(kind).alias("LINE_TYPE"), seq.cast("int").alias(seq_col),
+                        year_text.alias("YEAR_TEXT"), activity.alias("ACTIVITY"), *[v.alias(a) for v, a in zip(values, amounts)])
+
+    # Each earlier segment has put one subtotal before this row.
+    number = F.col("RN") + F.col("SEGMENT")
+    detail = line(number - 1, "detail", F.col(seq_col), F.col("_YEAR_TEXT"), F.coalesce("ACTIVITY", F.lit("")),
+                  [F.coalesce(F.col(a), F.lit("")) for a in amounts])
+    subtotal = F.when(F.col("_CLOSES"), line(number, "subtotal", F.lit(None), year, F.lit(SUBTOTAL_ACTIVITY),
+                                             [F.col(f"RUN_{a}").cast("string") for a in amounts]))
+    return rows.select(*by, F.inline(F.array_compact(F.array(detail, subtotal))))

@@ -2,9 +2,8 @@
 
 Plan shape (one per batch of requests, whatever their number):
 
-1. The ledger is cut to the requests' date span and participants (an IN list
-   pushed into the scan, or a broadcast semi-join, when that key set is
-   provably small; see ``scoped_ledger``), filled, and summed per
+1. The ledger is cut to the requests' date span (pushed into the scan) and
+   participants (a semi-join; see ``scoped_ledger``), filled, and summed per
    participant, posting date, activity, fund and flags.  The partial aggregate
    runs map-side, so a participant holding a large share of all rows never
    reaches one task whole: what is shuffled is bounded by the number of

@@ -28,19 +28,12 @@ from ledgerprint.plans.render_queries import (
 from ledgerprint.render import html
 from ledgerprint.session import session_zone, work_folder
 from ledgerprint.sinks.files import publish
-from ledgerprint.tables import read_table
+from ledgerprint.tables import materialize, read_table
 
 SUMS = ("EMPLOYEE_SUM", "AUTOMATIC_SUM", "MATCHING_SUM", "ROW_TOTAL_SUM")
 TOTALS = ("EMPLOYEE_TOTAL", "AUTOMATIC_TOTAL", "MATCHING_TOTAL", "ROW_TOTAL")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared work root and read it back."""
-    path = work_folder(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def run_ts_column(run_ts: str) -> F.Column:
     return F.lit(run_ts).cast("timestamp")
 

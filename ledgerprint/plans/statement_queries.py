@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerprint.operators import prepare, requests, statements, totals
-from ledgerprint.tables import read_table
+from ledgerprint.operators import prepare, requests, sequence, statements, totals
+from ledgerprint.tables import materialize, read_table
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,22 +92,18 @@ def tag_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Detail rows and tagged subtotals as one bag."""
-    ledger = read_table(spark, folder, "ledger_entries")
-    return totals.union_subtotals(totals.aggregate_detail(ledger), totals.tagged_subtotals(ledger))
+    detail = totals.aggregate_detail(read_table(spark, folder, "ledger_entries"))
+    return totals.union_subtotals(detail, totals.tagged_subtotals(detail))
 
 
 def sort_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Detail and subtotal rows numbered by posting date, activity and fund."""
-    from ledgerprint.operators import sequence
-
-    return sequence.sort_detail(union_subtotals(spark, folder))
+    return sequence.sort_detail(materialize(union_subtotals(spark, folder), "detail"))
 
 
 def sort_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """Detail and subtotal rows numbered by the printed text date~activity~fund."""
-    from ledgerprint.operators import sequence
-
-    return sequence.sort_composite_key(union_subtotals(spark, folder))
+    return sequence.sort_composite_key(materialize(union_subtotals(spark, folder), "detail"))
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:

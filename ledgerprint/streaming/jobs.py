@@ -18,7 +18,7 @@ from ledgerprint.functions.money import MONEY
 from ledgerprint.operators import intake
 from ledgerprint.operators.intake import REQUEST_COLUMNS
 from ledgerprint.operators.prepare import uppercase_columns
-from ledgerprint.plans.jobs import SUMS, materialize, publish_statements, statement_summary
+from ledgerprint.plans.jobs import SUMS, publish_statements, statement_summary
 from ledgerprint.plans.render_queries import statement_parts
 from ledgerprint.session import session_zone, work_folder
 from ledgerprint.sinks.files import move_files
@@ -31,6 +31,7 @@ from ledgerprint.streaming.inbox import (
     batch_folder,
     inbox_stream,
 )
+from ledgerprint.tables import materialize
 
 STATEMENT_COLUMNS = (*REQUEST_COLUMNS, "LINE_COUNT", *SUMS, "HTML_PATH", "PDF_PATH")
 

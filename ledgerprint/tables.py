@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerprint.session import work_folder
+
 TABLES = (
     "participants",
     "ledger_entries",
@@ -19,3 +21,10 @@ TABLES = (
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder`` (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work root and read it back."""
+    path = f"{work_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

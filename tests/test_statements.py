@@ -39,19 +39,19 @@ def test_grand_totals_equal_ledger_sums_in_each_period(spark):
     assert got == expected
 
 
-def test_ledger_scope_paths_agree(spark):
+def test_scoped_ledger_keeps_exactly_what_requests_can_reach(spark):
     from ledgerprint.operators import requests
 
     folder = str(data_root() / "odd")
     accepted = requests.accepted_requests(read_table(spark, folder, "report_requests"),
                                           read_table(spark, folder, "report_routes"))
     ledger = read_table(spark, folder, "ledger_entries")
-    in_list = requests.scoped_ledger(accepted, ledger)
-    semi = requests.scoped_ledger(accepted, ledger, pushdown_limit=0)
-    plain = requests.scoped_ledger(accepted, ledger, pushdown_limit=0, semi_join_limit=0)
-    reachable = plain.join(accepted.select(F.col("PART_SSN").alias("_K")).distinct(),
-                           plain["PART_SSN"] == F.col("_K"), "left_semi")
-    for scoped in (in_list, semi):
-        assert scoped.exceptAll(reachable).count() == 0 and reachable.exceptAll(scoped).count() == 0
-    none = accepted.where(F.lit(False))
-    assert requests.scoped_ledger(none, ledger).count() == 0
+    asked = accepted.collect()
+    wanted, lo = {r.PART_SSN for r in asked}, min(r.POST_DATE_START for r in asked)
+    hi = max(r.POST_DATE_END for r in asked)
+    for whole_past in (False, True):
+        expected = sorted(r.entry_id for r in ledger.collect() if r.part_ssn in wanted and r.post_date
+                          and r.post_date <= hi and (whole_past or r.post_date >= lo))
+        found = requests.scoped_ledger(accepted, ledger, whole_past).collect()
+        assert sorted(r.ENTRY_ID for r in found) == expected
+    assert requests.scoped_ledger(accepted.where(F.lit(False)), ledger).count() == 0
