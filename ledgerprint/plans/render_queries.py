@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ledgerprint.operators import balances, requests, sequence, statements
 from ledgerprint.operators.prepare import project_header, uppercase_columns
 from ledgerprint.render import html, pdf
+from ledgerprint.render.layout import STATEMENT_LAYOUT, Layout
 from ledgerprint.session import session_zone
-from ledgerprint.tables import read_table
+from ledgerprint.tables import materialize, read_table
 
 # Run instant printed on documents when the caller gives none (UTC).
 DEFAULT_RUN_TS = "2026-07-01T12:00:00Z"
@@ -53,29 +54,50 @@ def statement_parts(accepted: DataFrame, participants: DataFrame, ledger: DataFr
 
 
 def _parts(spark: SparkSession, folder: str, run_ts: str) -> StatementParts:
-    accepted = requests.accepted_requests(read_table(spark, folder, "report_requests"),
-                                          read_table(spark, folder, "report_routes"))
+    # Written once, since headers, lines and run stamps all start from it.
+    accepted = materialize(requests.accepted_requests(read_table(spark, folder, "report_requests"),
+                                                      read_table(spark, folder, "report_routes")), "accepted")
     return statement_parts(accepted, read_table(spark, folder, "participants"),
                            read_table(spark, folder, "ledger_entries"), run_ts)
 
 
-def statement_html(parts: StatementParts, zone: str) -> DataFrame:
-    return html.statement_html(parts.requests, parts.headers, parts.lines, session_zone=zone)
+def statement_html(parts: StatementParts, zone: str, layout: Layout = STATEMENT_LAYOUT) -> DataFrame:
+    return html.statement_html(parts.requests, parts.headers, parts.lines, layout, zone)
 
 
-def statement_pdf(parts: StatementParts, zone: str) -> DataFrame:
-    return pdf.statement_pdf(parts.requests, parts.headers, parts.lines, session_zone=zone)
+def statement_pdf(parts: StatementParts, zone: str, layout: Layout = STATEMENT_LAYOUT) -> DataFrame:
+    return pdf.statement_pdf(parts.requests, parts.headers, parts.lines, layout, zone)
 
 
-def render_statement_html(spark: SparkSession, folder: str,
-                          run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def render_statement_html(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+                          layout: Layout = STATEMENT_LAYOUT) -> DataFrame:
     """REQUEST_ID and HTML: the transaction-history statement of every accepted request."""
-    return statement_html(_parts(spark, folder, run_ts), session_zone(spark))
+    return statement_html(_parts(spark, folder, run_ts), session_zone(spark), layout)
 
 
-def render_pdf(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def render_pdf(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
+               layout: Layout = STATEMENT_LAYOUT) -> DataFrame:
     """REQUEST_ID, PDF, PAGE_COUNT and ERROR: the PDF statement of every accepted request."""
-    return statement_pdf(_parts(spark, folder, run_ts), session_zone(spark))
+    return statement_pdf(_parts(spark, folder, run_ts), session_zone(spark), layout)
+
+
+def bundle_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested record per accepted request, as a template or an API takes it.
+
+    REQUEST_ID, PART_SSN, HEADERS (the projected header records) and LINES (the labelled
+    statement lines in printed order).  Both lists are empty where there is nothing.
+    """
+    parts = _parts(spark, folder, DEFAULT_RUN_TS)
+
+    def nested(rows: DataFrame, name: str, first: str) -> DataFrame:
+        fields = [first, *[c for c in rows.columns if c not in ("REQUEST_ID", first)]]
+        return rows.groupBy("REQUEST_ID").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
+
+    lines, headers = nested(parts.lines.drop("PART_SSN"), "LINES", "LINE_NO"), nested(parts.headers, "HEADERS", "SSN")
+    joined = (parts.requests.select("REQUEST_ID", "PART_SSN").join(headers, "REQUEST_ID", "left")
+              .join(lines, "REQUEST_ID", "left"))
+    return joined.select("REQUEST_ID", "PART_SSN", *[
+        F.coalesce(F.col(name), F.array().cast(joined.schema[name].dataType)).alias(name) for name in ("HEADERS", "LINES")])
 
 
 def render_plan_year_html(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ an aggregate per report with no Python in the plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html import escape
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from ledgerprint.render.layout import (
     BALANCE_LAYOUT,
     PLAN_YEAR_LAYOUT,
     STATEMENT_LAYOUT,
-    HEADER_FIELDS,
     Layout,
 )
 
@@ -31,6 +31,7 @@ STYLE = (
     "tr.dash td{border-top:1px dashed #000;height:0;padding:0}"
     "tfoot td{border-top:2px solid #000;font-weight:bold}"
     "table.header{margin-bottom:8px}table.header th{text-align:left;padding-right:6px}"
+    "p.notice{text-align:center;font-weight:bold}"
     "thead{display:table-header-group}tr{page-break-inside:avoid}"
     "@page{size:letter landscape;margin:2cm}"
 )
@@ -52,7 +53,7 @@ def row(cells: Sequence[Column], css_class: Column | str | None = None) -> Colum
 
 
 def head_row(labels: Sequence[str]) -> str:
-    return "<tr>" + "".join(f"<th>{label}</th>" for label in labels) + "</tr>"
+    return "<tr>" + "".join(f"<th>{escape(label)}</th>" for label in labels) + "</tr>"
 
 
 def ordered_join(order: Column, text: Column, sep: str = "\n", where: Column | None = None) -> Column:
@@ -73,13 +74,21 @@ def document(title: Column | str, body: Column) -> Column:
                     body, F.lit("\n</body></html>\n"))
 
 
-def header_block(h: DataFrame) -> Column:
-    """A header table of one projected header record (see ``project_header``)."""
-    cells = [F.concat(F.lit(f"<tr><th>{label}</th>"), cell(F.col(name)), F.lit("</tr>"))
-             for name, label in HEADER_FIELDS]
+def header_block(layout: Layout) -> Column:
+    """A header table of one record that has the layout's header fields as columns."""
+    cells = [F.concat(F.lit(f"<tr><th>{escape(label)}</th>"), cell(F.col(name)), F.lit("</tr>"))
+             for name, label in layout.header_fields]
     return F.concat(F.lit('<table class="header">'), *cells, F.lit("</table>"))
 
 
+def header_blocks(headers: DataFrame, layout: Layout) -> DataFrame:
+    """REQUEST_ID and _HEADERS: the layout's notice and a table of each header record."""
+    notice = f'<p class="notice">{escape(layout.notice)}</p>' if layout.notice else ""
+    order = F.concat_ws("\u0000", *[F.col(n) for n, _ in layout.header_fields])
+    return headers.groupBy("REQUEST_ID").agg(
+        F.concat(F.lit(notice), ordered_join(order, header_block(layout))).alias("_HEADERS"))
+
+
 def stamp_block(stamp: Column) -> Column:
     """The run date and time printed above the headers."""
     return F.concat(F.lit('<div class="stamp">Run date: '), escape_html(stamp["RUN_DATE"]),
@@ -115,9 +124,7 @@ def statement_html(requests: DataFrame, headers: DataFrame, labelled: DataFrame,
     parts = statement_rows(labelled).groupBy("REQUEST_ID").agg(
         ordered_join(F.col("LINE_NO"), F.col("TR"), where=~grand).alias("_BODY"),
         F.max(F.when(grand, F.col("TR"))).alias("_FOOT"))
-    blocks = headers.groupBy("REQUEST_ID").agg(
-        ordered_join(F.concat_ws("\u0000", *[F.col(n) for n, _ in HEADER_FIELDS]),
-                     header_block(headers)).alias("_HEADERS"))
+    blocks = header_blocks(headers, layout)
     empty_foot = row([cell(F.lit(""))] * 7 + [cell(F.lit("******"))] + [cell(F.lit(""))] * 4,
                      "grand_total")
     stamp = run_stamp(F.col("RUN_TS"), session_zone=session_zone)
@@ -125,7 +132,7 @@ def statement_html(requests: DataFrame, headers: DataFrame, labelled: DataFrame,
               .join(parts, "REQUEST_ID", "left"))
     html = document(
         layout.title,
-        F.concat(stamp_block(stamp), F.lit(f"<h1>{layout.title}</h1>"),
+        F.concat(stamp_block(stamp), F.lit(f"<h1>{escape(layout.title)}</h1>"),
                  F.coalesce(F.col("_HEADERS"), F.lit("")),
                  F.lit(f'<table class="lines"><thead>{head_row(layout.columns)}</thead><tbody>\n'),
                  F.coalesce(F.col("_BODY"), F.lit("")),
@@ -146,7 +153,7 @@ def plan_year_html(lines: DataFrame, layout: Layout = PLAN_YEAR_LAYOUT,
                 F.concat(F.lit(dash), row(cells, "subtotal bold"), F.lit(dash))).otherwise(row(cells))
     body = lines.groupBy(by).agg(ordered_join(F.col("LINE_NO"), tr).alias("_BODY"))
     html = document(layout.title, F.concat(
-        F.lit(f'<h1>{layout.title}</h1><table class="lines"><thead>{head_row(layout.columns)}'
+        F.lit(f'<h1>{escape(layout.title)}</h1><table class="lines"><thead>{head_row(layout.columns)}'
               "</thead><tbody>\n"), F.col("_BODY"), F.lit("\n</tbody></table>")))
     return body.select(by, html.alias("HTML"))
 
@@ -165,6 +172,21 @@ def balance_html(lines: DataFrame, layout: Layout = BALANCE_LAYOUT,
     tr = row([cell(c) for c in cells], F.col("LINE_TYPE"))
     body = lines.groupBy(by).agg(ordered_join(F.col("LINE_NO"), tr).alias("_BODY"))
     html = document(layout.title, F.concat(
-        F.lit(f'<h2>{layout.title}</h2><table class="lines"><thead>{head_row(layout.columns)}'
+        F.lit(f'<h2>{escape(layout.title)}</h2><table class="lines"><thead>{head_row(layout.columns)}'
               "</thead><tbody>\n"), F.col("_BODY"), F.lit("\n</tbody></table>")))
     return body.select(by, html.alias("HTML"))
+
+
+def table_html(headers: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
+    """REQUEST_ID and HTML: the header block and the lines of each row of ``headers``.
+
+    ``headers`` has REQUEST_ID, unique, and the layout's header fields; ``lines`` has
+    REQUEST_ID, LINE_NO, LINE_TYPE (the CSS class) and CELLS, one text per column.
+    """
+    tr = row([F.array_join(F.transform("CELLS", lambda value: cell(value)), "")], F.col("LINE_TYPE"))
+    body = lines.groupBy("REQUEST_ID").agg(ordered_join(F.col("LINE_NO"), tr).alias("_BODY"))
+    page = document(layout.title, F.concat(
+        F.lit(f"<h1>{escape(layout.title)}</h1>"), F.col("_HEADERS"),
+        F.lit(f'<table class="lines"><thead>{head_row(layout.columns)}</thead><tbody>\n'),
+        F.coalesce("_BODY", F.lit("")), F.lit("\n</tbody></table>")))
+    return header_blocks(headers, layout).join(body, "REQUEST_ID", "left").select("REQUEST_ID", page.alias("HTML"))

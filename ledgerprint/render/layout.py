@@ -29,14 +29,23 @@ class Layout:
 
     title: str
     columns: tuple[str, ...]
+    #: Printed above the header block, if there is one.
+    notice: str = ""
+    #: Header columns and their labels, in printed order.
+    header_fields: tuple[tuple[str, str], ...] = ()
     rows_per_page: int = 44
     font_size: float = 8.0
     leading: float = 10.0
+    #: Characters of each column in print; a column of width 0 is left out.
     widths: tuple[int, ...] = field(default=())
+    #: The first column that is aligned to the right in print.
+    right_from: int = 8
 
 
 STATEMENT_LAYOUT = Layout(
     title="Transaction History Statement",
+    notice="** Sensitive Personnel Data - Use is Restricted **",
+    header_fields=HEADER_FIELDS,
     columns=("", "", "Post Date", "Pay Date", "Activity", "AE", "RV", "Fund", "Employee",
              "Automatic", "Matching", "Row Total"),
     # The last four hold any decimal(18,2); longer texts in the others are wrapped.
@@ -47,10 +56,13 @@ PLAN_YEAR_LAYOUT = Layout(
     title="Plan Year Report",
     columns=("Plan Year", "Activity", "Employee Contribution", "Agency Automatic",
              "Matching Dollar Contribution", "Row Total"),
+    widths=(9, 24, 22, 20, 28, 20),
+    right_from=0,
 )
 
 BALANCE_LAYOUT = Layout(
     title="Account Balance",
     columns=("", "", "Post Date", "Pay Date", "Activity", "AE", "RV", "Fund", "Employee",
              "Automatic", "Matching", "Row Total"),
+    widths=STATEMENT_LAYOUT.widths,
 )

@@ -4,8 +4,8 @@ Each task writes its documents into a staging folder that this run creates
 under the output root, then renames each one into place, so a reader sees a
 document either whole or not at all, and a rerun replaces files instead of
 adding copies.  The staging folder (with anything a failed task left in it)
-is removed when the publish finishes.  The result is a manifest table of
-REQUEST_ID, PATH and SIZE_BYTES, written once to a work folder so that later
+is removed when the publish finishes.  The result is a manifest table with
+PATH and SIZE_BYTES of each document, written once to a work folder so that later
 actions read it instead of writing the documents again.
 """
 
@@ -20,15 +20,6 @@ from pyspark.sql import types as T
 
 from ledgerprint.session import ship_package
 
-def manifest_schema(id_type: T.DataType) -> T.StructType:
-    """REQUEST_ID (of the documents' own id type), PATH and SIZE_BYTES."""
-    return T.StructType([
-        T.StructField("REQUEST_ID", id_type),
-        T.StructField("PATH", T.StringType()),
-        T.StructField("SIZE_BYTES", T.LongType()),
-    ])
-
-
 def filesystem(root: str):
     """(pyarrow filesystem, path inside it) of a local path or a filesystem URI."""
     from pyarrow import fs
@@ -64,11 +55,8 @@ def _writer(root: str, staging: str, path_col: str, content_col: str):
                         pass
                     raise
                 sizes.append(len(data))
-            yield pd.DataFrame({
-                "REQUEST_ID": batch["REQUEST_ID"],
-                "PATH": [f"{root}/{rel}" for rel in batch[path_col]],
-                "SIZE_BYTES": pd.Series(sizes, dtype="int64"),
-            })
+            yield batch.drop(columns=[path_col, content_col]).assign(
+                PATH=[f"{root}/{rel}" for rel in batch[path_col]], SIZE_BYTES=pd.Series(sizes, dtype="int64"))
 
     return write
 
@@ -77,9 +65,10 @@ def publish(docs: DataFrame, root: str, manifest_dir: str, path_col: str = "REL_
             content_col: str = "CONTENT") -> DataFrame:
     """Write ``content_col`` of every row to ``root/<path_col>``; return the manifest.
 
-    ``docs`` holds REQUEST_ID, the relative path and the content (text is
-    written as UTF-8, binary as is).  Runs one Spark job and reads the
-    manifest back from ``manifest_dir``.
+    ``docs`` holds the relative path and the content (text is written as UTF-8,
+    binary as is).  Its other columns, such as the document's key and an error
+    status, go into the manifest.  Runs one Spark job and reads the manifest back
+    from ``manifest_dir``.
     """
     ship_package(docs.sparkSession)
     root = root.rstrip("/")
@@ -87,9 +76,10 @@ def publish(docs: DataFrame, root: str, manifest_dir: str, path_col: str = "REL_
     staging_rel = f"_staging-{uuid.uuid4().hex}"
     fs.create_dir(f"{base}/{staging_rel}", recursive=True)
     try:
-        written = docs.select("REQUEST_ID", path_col, content_col).mapInPandas(
+        kept = [f for f in docs.schema.fields if f.name not in (path_col, content_col)]
+        written = docs.select(*[f.name for f in kept], path_col, content_col).mapInPandas(
             _writer(root, f"{root}/{staging_rel}", path_col, content_col),
-            manifest_schema(docs.schema["REQUEST_ID"].dataType))
+            T.StructType([*kept, T.StructField("PATH", T.StringType()), T.StructField("SIZE_BYTES", T.LongType())]))
         written.write.mode("overwrite").parquet(manifest_dir)
     finally:
         fs.delete_dir(f"{base}/{staging_rel}")

@@ -1,7 +1,7 @@
 """Trigger files arriving in an inbox, read as a file stream.
 
 Each micro-batch holds the files that arrived since the last one (at most
-``max_files`` of them), read whole by Spark's ``binaryFile`` source.  Spark
+``max_bytes`` of them), read whole by Spark's ``binaryFile`` source.  Spark
 reads no row for a zero-length file, so each batch also lists the inbox for
 empty files not yet reported in the job's output; the output is keyed by
 batch id, so a replayed batch overwrites its own rows instead of adding to
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from ledgerprint.sinks.files import filesystem
 from ledgerprint.sources.files import BINARY_FILE_SCHEMA, list_files, relative_path
 
-# Files taken into one micro-batch: bounds the work and the documents of a batch.
-MAX_FILES_PER_TRIGGER = 1000
+# Trigger files taken into one micro-batch, by their size.  They have about a hundred bytes
+# each, so a backlog of hundreds of thousands is one batch and reads the ledger once.
+MAX_BYTES_PER_TRIGGER = "64m"
 
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
 
 
-def inbox_stream(spark: SparkSession, inbox: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def inbox_stream(spark: SparkSession, inbox: str, max_bytes: str = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """A streaming DataFrame of the files arriving below ``inbox`` (binaryFile schema)."""
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", str(max_files))
+            .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes)
             .load(inbox))
 
 

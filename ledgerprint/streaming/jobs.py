@@ -10,6 +10,8 @@ a scheduled run does; ``False`` keeps polling every ``interval``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,18 +22,18 @@ from ledgerprint.operators.intake import REQUEST_COLUMNS
 from ledgerprint.operators.prepare import uppercase_columns
 from ledgerprint.plans.jobs import SUMS, publish_statements, statement_summary
 from ledgerprint.plans.render_queries import statement_parts
-from ledgerprint.session import session_zone, work_folder
+from ledgerprint.session import session_zone
 from ledgerprint.sinks.files import move_files
 from ledgerprint.sources.files import list_files, relative_path
 from ledgerprint.streaming.inbox import (
-    MAX_FILES_PER_TRIGGER,
+    MAX_BYTES_PER_TRIGGER,
     archive_destination,
     batch_done,
     batch_files,
     batch_folder,
     inbox_stream,
 )
-from ledgerprint.tables import materialize
+from ledgerprint.tables import passing_tables
 
 STATEMENT_COLUMNS = (*REQUEST_COLUMNS, "LINE_COUNT", *SUMS, "HTML_PATH", "PDF_PATH")
 
@@ -43,7 +45,7 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
 
 
 def start_trigger_intake(spark: SparkSession, inbox: str, routes: DataFrame, output: str,
-                         checkpoint: str, origin: str = "", max_files: int = MAX_FILES_PER_TRIGGER,
+                         checkpoint: str, origin: str = "", max_bytes: str = MAX_BYTES_PER_TRIGGER,
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Parse and route every trigger file arriving in ``inbox``; one row per file.
 
@@ -57,7 +59,7 @@ def start_trigger_intake(spark: SparkSession, inbox: str, routes: DataFrame, out
         requests = intake.trigger_requests(files, routes).select(*REQUEST_COLUMNS)
         requests.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
-    writer = inbox_stream(spark, inbox, max_files).writeStream.foreachBatch(process)
+    writer = inbox_stream(spark, inbox, max_bytes).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
 
 
@@ -87,7 +89,7 @@ def file_stem(path: F.Column) -> F.Column:
 def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
                             participants: DataFrame, ledger: DataFrame, output: str,
                             checkpoint: str, documents: str, archive: str, origin: str = "",
-                            max_files: int = MAX_FILES_PER_TRIGGER, available_now: bool = True,
+                            max_bytes: str = MAX_BYTES_PER_TRIGGER, available_now: bool = True,
                             interval: str = "1 minute") -> StreamingQuery:
     """Publish the HTML and PDF statement of every accepted trigger arriving in ``inbox``.
 
@@ -101,18 +103,19 @@ def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
     """
     zone = session_zone(spark)
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+    def publish_batch(batch: DataFrame, batch_id: int, written: Callable[[DataFrame, str], DataFrame],
+                      folder: str) -> DataFrame:
         files = batch_files(batch, inbox, origin, output, batch_id)
-        requests = materialize(intake.trigger_requests(files, routes).select(
-            *REQUEST_COLUMNS, "MODIFIED_AT", "SOURCE_PATH"), "stream-requests")
+        requests = written(intake.trigger_requests(files, routes).select(
+            *REQUEST_COLUMNS, "MODIFIED_AT", "SOURCE_PATH"), "requests")
         accepted = requests.where(F.col("REASON").isNull()).select(
             F.col("TRIGGER_FILE").alias("REQUEST_ID"), "PART_SSN", "POST_DATE_START",
             "POST_DATE_END", F.col("MODIFIED_AT").alias("RUN_TS"))
         parts = statement_parts(accepted, participants, ledger, F.col("RUN_TS"),
                                 file_stem(F.col("REQUEST_ID")))
-        lines = materialize(parts.lines, "stream-statement-lines")
+        lines = written(parts.lines, "statement-lines")
         parts = type(parts)(parts.requests, parts.headers, lines)
-        manifests = publish_statements(parts, documents, zone)
+        manifests = publish_statements(parts, documents, zone, manifest_dir=f"{folder}/manifest")
         summary = statement_summary(lines)
         rejected = F.col("REASON").isNotNull()
         zero = F.lit(0).cast(MONEY)
@@ -132,15 +135,15 @@ def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
         return spark.read.parquet(batch_folder(output, batch_id))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(output, batch_id):
-            rows = spark.read.parquet(batch_folder(output, batch_id))
-        else:
-            rows = publish_batch(batch, batch_id)
-        published = rows.where(F.col("HTML_PATH").isNotNull() & F.col("PDF_PATH").isNotNull())
-        move_files(published.select("SOURCE_PATH", F.col("ARCHIVE_PATH").alias("DEST_PATH")),
-                   work_folder(spark, "archived"))
-
-    writer = inbox_stream(spark, inbox, max_files).writeStream.foreachBatch(process)
+        with passing_tables(spark, "statement-batch") as (written, folder):
+            if batch_done(output, batch_id):
+                rows = spark.read.parquet(batch_folder(output, batch_id))
+            else:
+                rows = publish_batch(batch, batch_id, written, folder)
+            published = rows.where(F.col("HTML_PATH").isNotNull() & F.col("PDF_PATH").isNotNull())
+            move_files(published.select("SOURCE_PATH", F.col("ARCHIVE_PATH").alias("DEST_PATH")), f"{folder}/archived")
+
+    writer = inbox_stream(spark, inbox, max_bytes).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
 
 

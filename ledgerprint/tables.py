@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerprint.session import work_folder
+from ledgerprint.sinks.files import filesystem
 
 TABLES = (
     "participants",
@@ -28,3 +32,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_folder(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, name: str) -> Iterator[tuple[Callable[[DataFrame, str], DataFrame], str]]:
+    """A function like :func:`materialize` and its new folder, which is deleted when the block ends."""
+    folder = work_folder(spark, name)
+
+    def write(df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{table}")
+        return spark.read.parquet(f"{folder}/{table}")
+
+    try:
+        yield write, folder
+    finally:
+        fs, inner = filesystem(folder)
+        fs.delete_dir(inner)

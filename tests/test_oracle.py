@@ -6,9 +6,9 @@ import pytest
 
 from compare import diff, duckdb_rows, spark_rows
 from conftest import data_root
-from ledgerprint.plans import intake_queries, oracle, report_queries, statement_queries
+from ledgerprint.plans import intake_queries, ledger_jobs, oracle, report_queries, statement_queries
 
-MODULES = (statement_queries, report_queries, intake_queries)
+MODULES = (statement_queries, report_queries, intake_queries, ledger_jobs)
 
 
 def query(name: str):
