@@ -19,15 +19,15 @@ from ledgerprint.sources.files import BINARY_FILE_SCHEMA, list_files, relative_p
 
 # Trigger files taken into one micro-batch, by their size.  They have about a hundred bytes
 # each, so a backlog of hundreds of thousands is one batch and reads the ledger once.
-MAX_BYTES_PER_TRIGGER = "64m"
+MAX_BYTES_PER_TRIGGER = 64 << 20
 
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
 
 
-def inbox_stream(spark: SparkSession, inbox: str, max_bytes: str = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+def inbox_stream(spark: SparkSession, inbox: str, max_bytes: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """A streaming DataFrame of the files arriving below ``inbox`` (binaryFile schema)."""
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-            .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes)
+            .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", str(max_bytes))
             .load(inbox))
 
 

@@ -45,7 +45,7 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
 
 
 def start_trigger_intake(spark: SparkSession, inbox: str, routes: DataFrame, output: str,
-                         checkpoint: str, origin: str = "", max_bytes: str = MAX_BYTES_PER_TRIGGER,
+                         checkpoint: str, origin: str = "", max_bytes: int = MAX_BYTES_PER_TRIGGER,
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Parse and route every trigger file arriving in ``inbox``; one row per file.
 
@@ -89,7 +89,7 @@ def file_stem(path: F.Column) -> F.Column:
 def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
                             participants: DataFrame, ledger: DataFrame, output: str,
                             checkpoint: str, documents: str, archive: str, origin: str = "",
-                            max_bytes: str = MAX_BYTES_PER_TRIGGER, available_now: bool = True,
+                            max_bytes: int = MAX_BYTES_PER_TRIGGER, available_now: bool = True,
                             interval: str = "1 minute") -> StreamingQuery:
     """Publish the HTML and PDF statement of every accepted trigger arriving in ``inbox``.
 
