@@ -70,12 +70,17 @@ def base_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_columns(counted, {"base_failed": failed})
 
 
+def bucket_of(*gram: Column, buckets: int) -> Column:
+    """The bucket of an n-gram, given by its words."""
+    return F.pmod(F.xxhash64(*gram), F.lit(buckets))
+
+
 def ngram_buckets(tokens: Column, buckets: int = BUCKETS) -> Column:
     """The bucket of each word and of each pair of neighbouring words."""
     return bind(tokens, lambda t: F.concat(
-        F.transform(t, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets))),
+        F.transform(t, lambda w: bucket_of(w, buckets=buckets)),
         F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))),
-                    lambda w, i: F.pmod(F.xxhash64(F.get(t, i), w), F.lit(buckets)))))
+                    lambda w, i: bucket_of(F.get(t, i), w, buckets=buckets))))
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
@@ -88,13 +93,21 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     smoothed by the corpus distribution with the weight of ``buckets`` n-grams, so a
     bucket without evidence has a ratio near 0.  Without trusted documents or without
     any word, every ratio is 0.
+
+    Words become rows before they are hashed, since Spark compiles an expression over
+    columns but interprets one inside a lambda.
     """
     chosen = (trusted.select(F.col(key).alias("__key")).where("__key is not null").distinct()
               .orderBy(F.xxhash64("__key"), "__key").limit(max_trusted).withColumn("__trusted", F.lit(1)))
     counts = (
         docs.select(F.col(key).alias("__key"), words(F.col(text)).alias("__words"))
         .join(F.broadcast(chosen), "__key", "left")
-        .select("__trusted", F.explode(ngram_buckets(F.col("__words"), buckets)).alias("bucket"))
+        .select("__trusted", F.explode(F.arrays_zip(
+            F.col("__words").alias("word"), F.slice("__words", 2, F.size("__words")).alias("next"))).alias("pair"))
+        .select("__trusted", F.explode(F.array(
+            bucket_of(F.col("pair.word"), buckets=buckets),
+            F.when(F.col("pair.next").isNotNull(), bucket_of(F.col("pair.word"), F.col("pair.next"), buckets=buckets)),
+        )).alias("bucket")).where("bucket is not null")
         .groupBy("bucket").agg(F.count("*").alias("n"), F.count("__trusted").alias("trusted"))
         .collect())
     corpus = sum(r["n"] for r in counts)
