@@ -121,6 +121,12 @@ def filter_event_source(events: DataFrame, source: str = OBJECT_STORE_SOURCE,
     return events.where(ev["HAS_EVENT"] & (F.coalesce(ev["SOURCE"], F.lit(UNKNOWN_SOURCE)) == source))
 
 
+def object_store_events(events: DataFrame, source: str = OBJECT_STORE_SOURCE) -> DataFrame:
+    """EVENT_ID, RECEIVED_AT and TRIGGER_FILE, the file it names, of each event from the object store."""
+    return extract_events(filter_event_source(uppercase_columns(events), source)).select(
+        "EVENT_ID", "RECEIVED_AT", F.col("URI").alias("TRIGGER_FILE"))
+
+
 def event_requests(events: DataFrame, parsed_triggers: DataFrame,
                    source: str = OBJECT_STORE_SOURCE) -> DataFrame:
     """Object-store events joined to the routed request of the trigger file they name.
@@ -130,9 +136,7 @@ def event_requests(events: DataFrame, parsed_triggers: DataFrame,
     An event naming no known trigger file gets REASON ``no_record``.  Repeated
     deliveries are not removed here (see the callers).
     """
-    ev = uppercase_columns(events)
-    kept = extract_events(filter_event_source(ev, source)).select(
-        "EVENT_ID", "RECEIVED_AT", F.col("URI").alias("TRIGGER_FILE"))
+    kept = object_store_events(events, source)
     trig = parsed_triggers.select(
         F.col("TRIGGER_FILE").alias("_PATH"), "PART_SSN", "REPORT_CODE", "POST_DATE_START",
         "POST_DATE_END", "JOB_NAME", F.col("REASON").alias("_REASON"), F.lit(True).alias("_FOUND"))

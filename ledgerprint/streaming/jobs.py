@@ -24,13 +24,14 @@ from ledgerprint.plans.jobs import SUMS, publish_statements, statement_summary
 from ledgerprint.plans.render_queries import statement_parts
 from ledgerprint.session import session_zone
 from ledgerprint.sinks.files import move_files
-from ledgerprint.sources.files import list_files, relative_path
+from ledgerprint.sources.files import list_files, read_named_files, relative_path
 from ledgerprint.streaming.inbox import (
     MAX_BYTES_PER_TRIGGER,
     archive_destination,
     batch_done,
     batch_files,
     batch_folder,
+    earlier_output,
     inbox_stream,
 )
 from ledgerprint.tables import passing_tables
@@ -86,6 +87,49 @@ def file_stem(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"([^/]*?)(\.[^./]*)?$", 1)
 
 
+def published_triggers(files: DataFrame, doc_id: F.Column, routes: DataFrame, participants: DataFrame,
+                       ledger: DataFrame, documents: str, archive: str,
+                       written: Callable[[DataFrame, str], DataFrame], folder: str) -> DataFrame:
+    """Publish the statement of every accepted trigger file; one row for each file.
+
+    ``files`` has PATH, CONTENT, MODIFIED_AT (the statement's run time) and SOURCE_PATH;
+    ``doc_id`` names a document from its REQUEST_ID, the trigger's path.  ``written`` and
+    ``folder`` come from :func:`ledgerprint.tables.passing_tables`.  Returns the statement
+    columns and the paths from and to which a published trigger is to be moved.
+    """
+    requests = written(intake.trigger_requests(files, routes).select(
+        *REQUEST_COLUMNS, "MODIFIED_AT", "SOURCE_PATH"), "requests")
+    accepted = requests.where(F.col("REASON").isNull()).select(
+        F.col("TRIGGER_FILE").alias("REQUEST_ID"), "PART_SSN", "POST_DATE_START",
+        "POST_DATE_END", F.col("MODIFIED_AT").alias("RUN_TS"))
+    parts = statement_parts(accepted, participants, ledger, F.col("RUN_TS"), doc_id)
+    lines = written(parts.lines, "statement-lines")
+    parts = type(parts)(parts.requests, parts.headers, lines)
+    manifests = publish_statements(parts, documents, session_zone(files.sparkSession), manifest_dir=f"{folder}/manifest")
+    summary = statement_summary(lines)
+    rejected = F.col("REASON").isNotNull()
+    zero = F.lit(0).cast(MONEY)
+    rows = (requests
+            .join(summary.withColumnRenamed("REQUEST_ID", "TRIGGER_FILE"), "TRIGGER_FILE", "left")
+            .join(manifests["html"].select(F.col("REQUEST_ID").alias("TRIGGER_FILE"),
+                                           F.col("PATH").alias("HTML_PATH")), "TRIGGER_FILE", "left")
+            .join(manifests["pdf"].select(F.col("REQUEST_ID").alias("TRIGGER_FILE"),
+                                          F.col("PATH").alias("PDF_PATH")), "TRIGGER_FILE", "left"))
+    return rows.select(
+        *REQUEST_COLUMNS,
+        F.when(~rejected, F.coalesce("LINE_COUNT", F.lit(0))).cast("int").alias("LINE_COUNT"),
+        *[F.when(~rejected, F.coalesce(F.col(s), zero)).alias(s) for s in SUMS],
+        "HTML_PATH", "PDF_PATH", "SOURCE_PATH",
+        archive_destination(F.col("SOURCE_PATH"), archive).alias("ARCHIVE_PATH"))
+
+
+def archive_published(rows: DataFrame, folder: str) -> None:
+    """Move the trigger files whose two documents are written to their place in the archive."""
+    published = rows.where(F.col("HTML_PATH").isNotNull() & F.col("PDF_PATH").isNotNull()
+                           & F.col("SOURCE_PATH").isNotNull())
+    move_files(published.select("SOURCE_PATH", F.col("ARCHIVE_PATH").alias("DEST_PATH")).distinct(), f"{folder}/archived")
+
+
 def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
                             participants: DataFrame, ledger: DataFrame, output: str,
                             checkpoint: str, documents: str, archive: str, origin: str = "",
@@ -101,52 +145,72 @@ def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
     triggers stay in the inbox.  A batch replayed after a stop finds its rows
     written and only completes the archiving, so no document is written twice.
     """
-    zone = session_zone(spark)
-
-    def publish_batch(batch: DataFrame, batch_id: int, written: Callable[[DataFrame, str], DataFrame],
-                      folder: str) -> DataFrame:
-        files = batch_files(batch, inbox, origin, output, batch_id)
-        requests = written(intake.trigger_requests(files, routes).select(
-            *REQUEST_COLUMNS, "MODIFIED_AT", "SOURCE_PATH"), "requests")
-        accepted = requests.where(F.col("REASON").isNull()).select(
-            F.col("TRIGGER_FILE").alias("REQUEST_ID"), "PART_SSN", "POST_DATE_START",
-            "POST_DATE_END", F.col("MODIFIED_AT").alias("RUN_TS"))
-        parts = statement_parts(accepted, participants, ledger, F.col("RUN_TS"),
-                                file_stem(F.col("REQUEST_ID")))
-        lines = written(parts.lines, "statement-lines")
-        parts = type(parts)(parts.requests, parts.headers, lines)
-        manifests = publish_statements(parts, documents, zone, manifest_dir=f"{folder}/manifest")
-        summary = statement_summary(lines)
-        rejected = F.col("REASON").isNotNull()
-        zero = F.lit(0).cast(MONEY)
-        rows = (requests
-                .join(summary.withColumnRenamed("REQUEST_ID", "TRIGGER_FILE"), "TRIGGER_FILE", "left")
-                .join(manifests["html"].select(F.col("REQUEST_ID").alias("TRIGGER_FILE"),
-                                               F.col("PATH").alias("HTML_PATH")), "TRIGGER_FILE", "left")
-                .join(manifests["pdf"].select(F.col("REQUEST_ID").alias("TRIGGER_FILE"),
-                                              F.col("PATH").alias("PDF_PATH")), "TRIGGER_FILE", "left"))
-        rows = rows.select(
-            *REQUEST_COLUMNS,
-            F.when(~rejected, F.coalesce("LINE_COUNT", F.lit(0))).cast("int").alias("LINE_COUNT"),
-            *[F.when(~rejected, F.coalesce(F.col(s), zero)).alias(s) for s in SUMS],
-            "HTML_PATH", "PDF_PATH", "SOURCE_PATH",
-            archive_destination(F.col("SOURCE_PATH"), archive).alias("ARCHIVE_PATH"))
-        rows.write.mode("overwrite").parquet(batch_folder(output, batch_id))
-        return spark.read.parquet(batch_folder(output, batch_id))
-
     def process(batch: DataFrame, batch_id: int) -> None:
+        target = batch_folder(output, batch_id)
         with passing_tables(spark, "statement-batch") as (written, folder):
-            if batch_done(output, batch_id):
-                rows = spark.read.parquet(batch_folder(output, batch_id))
-            else:
-                rows = publish_batch(batch, batch_id, written, folder)
-            published = rows.where(F.col("HTML_PATH").isNotNull() & F.col("PDF_PATH").isNotNull())
-            move_files(published.select("SOURCE_PATH", F.col("ARCHIVE_PATH").alias("DEST_PATH")), f"{folder}/archived")
+            if not batch_done(output, batch_id):
+                files = batch_files(batch, inbox, origin, output, batch_id)
+                published_triggers(files, file_stem(F.col("REQUEST_ID")), routes, participants, ledger, documents,
+                                   archive, written, folder).write.mode("overwrite").parquet(target)
+            archive_published(spark.read.parquet(target), folder)
 
     writer = inbox_stream(spark, inbox, max_bytes).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
 
 
+def start_event_statements(spark: SparkSession, events: DataFrame, inbox: str, routes: DataFrame,
+                           participants: DataFrame, ledger: DataFrame, output: str, checkpoint: str,
+                           documents: str, archive: str, origin: str = "", available_now: bool = True,
+                           interval: str = "1 minute") -> StreamingQuery:
+    """Publish the statement of the trigger file that each arriving event names.
+
+    ``events`` is a streaming DataFrame (EVENT_ID, RECEIVED_AT, BODY).  Each batch reads
+    just the files its events name, publishes and archives them as
+    :func:`start_statement_reports` does, and records one row per event under ``output``.
+    A repeated delivery is dropped by event id, however late it comes.  An event whose
+    trigger an earlier batch has archived shares that trigger's documents; one that names
+    no file has the reason ``no_record``.
+    """
+    path = F.col("REQUEST_ID")
+    # Triggers of one name may lie in different folders.
+    doc_id = F.concat(file_stem(path), F.lit("-"), F.left(F.sha2(path.cast("binary"), 256), F.lit(16)))
+
+    def event_rows(arrived: DataFrame, batch_id: int, written: Callable[[DataFrame, str], DataFrame],
+                   folder: str) -> DataFrame:
+        files = written(read_named_files(arrived.select(F.col("TRIGGER_FILE").alias("PATH")), inbox, origin), "files")
+        triggers = published_triggers(files, doc_id, routes, participants, ledger, documents, archive, written, folder)
+        earlier = earlier_output(spark, output, batch_id)
+        if earlier is not None:
+            nowhere = F.lit(None).cast("string")
+            gone = arrived.select("TRIGGER_FILE").distinct().join(
+                files.select(F.col("PATH").alias("TRIGGER_FILE")), "TRIGGER_FILE", "left_anti")
+            shared = earlier.where("HTML_PATH is not null").join(gone, "TRIGGER_FILE", "left_semi")
+            latest = shared.groupBy("TRIGGER_FILE").agg(
+                F.max_by(F.struct(*triggers.columns), F.struct("batch", "EVENT_ID")).alias("_T")).select("_T.*")
+            triggers = triggers.unionByName(latest.withColumns({"SOURCE_PATH": nowhere, "ARCHIVE_PATH": nowhere}))
+        rows = arrived.join(triggers.withColumn("_FOUND", F.lit(True)), "TRIGGER_FILE", "left")
+        reason = F.when(F.col("_FOUND").isNull(), F.lit("no_record")).otherwise(F.col("REASON"))
+        return rows.withColumn("REASON", reason).select("EVENT_ID", "RECEIVED_AT", *triggers.columns)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        target = batch_folder(output, batch_id)
+        with passing_tables(spark, "event-batch") as (written, folder):
+            # A replayed batch is read as well: that is what completes its record of event ids.
+            arrived = written(batch, "events")
+            if not batch_done(output, batch_id):
+                event_rows(arrived, batch_id, written, folder).write.mode("overwrite").parquet(target)
+            archive_published(spark.read.parquet(target), folder)
+
+    writer = intake.object_store_events(events).dropDuplicates(["EVENT_ID"]).writeStream.foreachBatch(process)
+    return _start(writer, checkpoint, available_now, interval)
+
+
+def event_statement_results(spark: SparkSession, output: str) -> DataFrame:
+    """The rows of :func:`start_event_statements`, one per event."""
+    return (spark.read.option("basePath", output).parquet(output)
+            .select("EVENT_ID", "RECEIVED_AT", *STATEMENT_COLUMNS))
+
+
 def statement_results(spark: SparkSession, output: str) -> DataFrame:
     """The rows of :func:`start_statement_reports`, one per trigger file."""
     return (spark.read.option("basePath", output).parquet(output)
