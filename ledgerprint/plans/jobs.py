@@ -30,8 +30,10 @@ from ledgerprint.plans.render_queries import (
 from ledgerprint.render import html
 from ledgerprint.render.layout import BALANCE_LAYOUT, PLAN_YEAR_LAYOUT, STATEMENT_LAYOUT, Layout
 from ledgerprint.render.pdf import table_pdf
+from ledgerprint.render.pdf_text import printed_text
 from ledgerprint.session import session_zone, work_folder
 from ledgerprint.sinks.files import publish
+from ledgerprint.sources.files import binary_files
 from ledgerprint.tables import materialize, read_table
 
 SUMS = ("EMPLOYEE_SUM", "AUTOMATIC_SUM", "MATCHING_SUM", "ROW_TOTAL_SUM")
@@ -106,6 +108,15 @@ def sink_pdf(spark: SparkSession, folder: str, root: str | None = None,
     return _published(spark, folder, root, run_ts, "pdf")
 
 
+def pdf_text(spark: SparkSession, folder: str, root: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish every accepted request's PDF statement and return the text read back from the files."""
+    root = _output_root(spark, root)
+    sink_pdf(spark, folder, root, run_ts)
+    files = binary_files(spark, root).where(F.col("path").endswith(".pdf"))
+    request = F.regexp_extract("path", r"_(-?\d+)\.pdf$", 1).cast("long").alias("REQUEST_ID")
+    return printed_text(files.select(request, "content"), F.col("content"))
+
+
 def statement_summary(lines: DataFrame) -> DataFrame:
     """LINE_COUNT and the grand-total sums of each request's statement lines."""
     grand = F.col("LINE_TYPE") == "grand_total"

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -130,3 +132,23 @@ def test_pdf_keeps_long_values_whole(spark):
     start = 10 + 1 + 10 + 1
     assert "".join(line[start:start + 16] for line in row.x).rstrip() == values[4]
     assert all(len(line) <= pdf.max_chars(STATEMENT_LAYOUT) for line in row.x)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_text_read_from_pdf_files_is_that_of_the_statements(spark, tmp_path, name):
+    def shown(*values) -> str:
+        return " ".join(" ".join(str(v) for v in values).encode("cp1252", "replace").decode("cp1252").split())
+
+    parts = render_queries._parts(spark, small(name), DEFAULT_RUN_TS)
+    lines = [(r.REQUEST_ID, "line", r.LINE_NO, shown(
+        r.POST_DATE_TEXT, r.ACTIVITY_TEXT, r.AE_TEXT, r.RV_TEXT, r.FUND_TEXT, r.EMPLOYEE, r.AUTOMATIC, r.MATCHING,
+        r.ROW_TOTAL)) for r in parts.lines.collect()]
+    headers = [(r.REQUEST_ID, "header", None, shown(*r[2:])) for r in parts.headers.collect()]
+    requests = {r.REQUEST_ID for r in parts.requests.collect()}
+    expected = Counter(lines + headers)
+    expected.update((r, "line", 1, "******") for r in requests - {x[0] for x in lines})
+    expected.update((r, "notice", None, STATEMENT_LAYOUT.notice) for r in {x[0] for x in headers})
+    rows = jobs.pdf_text(spark, small(name), str(tmp_path / "pdf")).collect()
+    assert Counter((r.REQUEST_ID, r.KIND, r.LINE_NO, r.TEXT) for r in rows) == expected
+    pages = {(r.REQUEST_ID, r.LINE_NO): r.PAGE for r in rows if r.KIND == "line"}
+    assert all(page >= pages.get((request, number - 1), 1) for (request, number), page in pages.items())
