@@ -41,17 +41,20 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     start = np.cumsum(lengths) - lengths
     b = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
     place = np.arange(len(b)) - np.repeat(start, lengths)
+    # Bytes from each one to the end of its text: pairs and runs must not reach into the next text.
+    left = np.repeat(lengths, lengths) - place
     passage = np.repeat(first, lengths) + place // PASSAGE_BYTES
     total = int(counts.sum())
     sizes = np.maximum(np.bincount(passage, minlength=total), 1)[:, None]
     single = np.bincount(passage * CLASSES + np.minimum(b, CLASSES - 1), minlength=total * CLASSES)
     pair = (b[:-1] * 31 + b[1:] * 7) * 2654435761 % (1 << 32) >> 25
-    double = np.bincount(passage[:-1] * CLASSES + pair, minlength=total * CLASSES)
-    rolling = np.zeros(max(len(b) - 7, 0), np.uint64)
+    double = np.bincount((passage[:-1] * CLASSES + pair)[left[:-1] > 1], minlength=total * CLASSES)
+    n = max(len(b) - 7, 0)
+    rolling = np.zeros(n, np.uint64)
     for k in range(8):
-        rolling = rolling << np.uint64(8) | b[k:len(b) - 7 + k].astype(np.uint64)
-    runs = np.sort((rolling * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
-                     | passage[:len(rolling)] << 24)
+        rolling = rolling << np.uint64(8) | b[k:k + n].astype(np.uint64)
+    runs = np.sort(((rolling * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
+                    | passage[:n] << 24)[left[:n] > 7])
     distinct = np.bincount(runs[np.diff(runs, prepend=-1) != 0] >> 24, minlength=total)
     return np.hstack([np.sqrt(single.reshape(total, -1) / sizes), np.sqrt(double.reshape(total, -1) / sizes),
                       distinct[:, None] / sizes, np.bincount(passage, minlength=total)[:, None] / PASSAGE_BYTES]

@@ -56,8 +56,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and return what reading the archives gives back."""
     path = f"{work_folder(spark, 'archives')}/pages"
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    page = F.regexp_extract("record_id", r"(-?\d+)>$", 1).cast("long")
-    first = F.regexp_extract("refers_to", r"(-?\d+)>$", 1).cast("long")
+    page, first = (F.regexp_extract(name, r"page:(-?\d+)>$", 1).try_cast("long") for name in ("record_id", "refers_to"))
     return warc.read_archives(spark, path).select(
         page.alias("page_id"), F.col("payload_bytes").cast("long"), "payload_digest", "record_type",
         first.alias("refers_to"))

@@ -51,7 +51,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     Of pages with equal payloads of 100 bytes or more, that with the smallest key is stored
     as response; the others are revisit records that refer to it.  A null page is empty.
-    Keys must be unique.
+    A page without a key is named by its digest.  Keys should be unique: rows that repeat
+    both key and page come back as one record where they take several segments.
     """
     data = pages.select(F.col(key).alias("id"), F.regexp_replace(F.col(url), r"[\r\n]+", " ").alias("url"),
                         F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload")).withColumn(
@@ -69,7 +70,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("i", "part"))
     cut, later = F.col("total") > SEGMENT_BYTES, F.col("i") > 0
     last = (F.col("i") + 1) * SEGMENT_BYTES >= F.col("total")
-    name = F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">"))
+    name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.concat(F.lit("sha256:"), "digest")), F.lit(">"))
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(later, "continuation").when(kept, "response").otherwise("revisit"),
         _header("WARC-Record-ID", F.when(later, F.regexp_replace(name, ">", F.concat(
@@ -164,7 +165,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parse, PARSED)
     whole = records.where("segment is null").select("record_id", "record_type", "refers_to", "digest", "block",
                                                      F.lit(True).alias("complete"))
-    ordered = F.sort_array(F.collect_list(F.struct("segment", "block")))
+    ordered = F.sort_array(F.collect_set(F.struct("segment", "block")))
     parts = records.where("segment is not null").groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
         F.max(F.when(F.col("origin").isNull(), F.struct("record_type", "refers_to", "digest"))).alias("head"),
         F.max("total_length").alias("total"), ordered.alias("parts"))
