@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerprint.llm import bpe, language_id, near_duplicates, packing, quality_classifier, sharding, token_counts, warc
+from ledgerprint.llm import (bpe, centroids, language_id, near_duplicates, packing, quality_classifier, sharding, source_mix,
+                             token_counts, vector_codes, warc)
 from ledgerprint.llm import quality_rules as rules
 from ledgerprint.session import work_folder
-from ledgerprint.tables import read_table
+from ledgerprint.tables import materialize, read_table
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +84,34 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.learn(docs, read_table(spark, folder, "labels").where(~held_out()))
     scored = quality_classifier.score(docs.withColumn("held_out", held_out()), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return source_mix.mix(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def _numbers_sha256(numbers: np.ndarray) -> str:
+    """The digest of the numbers, written in decimal with commas between them."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with the sums of squared distances and a digest of the centroid."""
+    members, found = centroids.cluster(read_table(spark, folder, "embeddings"))
+    sums = {r.cluster: r.n for r in members.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    each = spark.createDataFrame([(k, n, sum(sums.values()), _numbers_sha256(found[k])) for k, n in sums.items()],
+                                 "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(each), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector and its error, with the errors' sum for its label and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"), keep=("label",))
+    # Written, so that Spark knows how many labels there are when it joins them back.
+    labels = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "labels")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(_numbers_sha256(codebooks)).alias("codebooks_sha256"))
