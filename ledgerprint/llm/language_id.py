@@ -79,8 +79,8 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> Profiles:
     known = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("language"), letters(F.col(text)).alias("letters"))
     order = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
     rows = (known.mapInArrow(_count, "language string, gram long, n long").groupBy("language", "gram")
-            .agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(order) - 1)
-            .where(F.col("rank") < RANKS).select("language", "gram", "rank").collect())
+            .agg(F.sum("n").alias("n")).withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= RANKS).select("language", "gram", (F.col("place") - 1).alias("rank")).collect())
     languages = sorted({r.language for r in rows})
     grams = np.unique(np.array([r.gram for r in rows], np.int64))
     ranks = np.full((len(languages), len(grams)), 2 * RANKS)

@@ -3,9 +3,10 @@
 Each document is routed to a tier, the smallest context size that holds it; of one over
 the longest size, the full windows are cut first.  A tier's window starts with one of its
 documents and its gap is filled with the longest shorter documents that fit.  Only if none
-fits is one cut.  What is left when the documents run out is cut at powers of two.  The
-windows of a tier form step groups of equal token count, so each training step has equal
-work.  Tasks pack their own documents, so no token crosses the network.
+fits is one cut.  What is left when the documents run out is cut at powers of two.  Tasks
+pack their own documents, so no token crosses the network.  The windows of a tier, numbered
+over all tasks, form step groups of equal token count, so each training step has equal work;
+only a tier's last group can be smaller.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprint.llm.tokens import shared_vocabulary
+from ledgerprint.tables import materialize
 
 CONTEXT = 1024
 #: Token that ends each document.
@@ -31,7 +33,7 @@ POOL = 4096
 #: Tokens of one step group.
 STEP_TOKENS = 16 * CONTEXT
 FIELDS = ("start long, length long, ids binary, doc_tokens long, sequence_id long, `offset` long, "
-          "context long, step_group long")
+          "context long, task long, number long")
 
 
 class Piece(NamedTuple):
@@ -86,6 +88,17 @@ def windows(pool: list[Piece], context: int) -> Iterator[list[Piece]]:
             yield part
 
 
+def _grouped(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with step_group in place of task and number, the place of their window among the task's of that tier."""
+    made = pieces.where("offset = 0").groupBy("context", "task").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("context").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Written, so that Spark knows how few rows there are: one for each task and tier.
+    before = materialize(made.select("context", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "tiers")
+    group = F.floor((F.col("before") + F.col("number")) * F.col("context") / STEP_TOKENS)
+    return pieces.join(before, ["context", "task"]).select(
+        *[f"`{c}`" for c in pieces.columns[:-2]], (F.col("context") * (1 << 40) + group).alias("step_group"))
+
+
 def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", context: int = CONTEXT,
          path: str | None = None) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
@@ -113,13 +126,12 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", context: int
             out = []
             for window in found:
                 size = sum(p.length for p in window)
-                group = of_tier[size] * size // STEP_TOKENS
-                of_tier[size] += 1
                 offset = 0
                 for p in window:
                     out.append((p.doc, p.start, p.length, p.ids.tobytes(), p.doc_tokens, first + made, offset, size,
-                                first + (size.bit_length() << 30) + group))
+                                first, of_tier[size]))
                     offset += p.length
+                of_tier[size] += 1
                 made += 1
             columns = list(zip(*out))
             return pa.RecordBatch.from_arrays(
@@ -150,4 +162,4 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", context: int
         if pool:
             yield placed(list(windows(pool, context)), pa.concat_arrays(held))
 
-    return rows.mapInArrow(pack_task, schema)
+    return _grouped(materialize(rows.mapInArrow(pack_task, schema), "pieces"))

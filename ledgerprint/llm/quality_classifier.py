@@ -11,30 +11,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerprint.llm.text import with_columns
 from ledgerprint.session import ship_package
+from ledgerprint.tables import materialize
 
 PASSAGE_BYTES = 400
-#: Labelled documents that training uses at most; it runs on the driver.
-MAX_DOCUMENTS = 3000
+#: Labelled documents that training uses at most, and the bytes of their texts; it runs on the driver.
+MAX_DOCUMENTS, MAX_BYTES = 3000, 32 << 20
 CLASSES = 128
 FEATURES = 2 * CLASSES + 2
 HIDDEN, GATES = 24, 12
 STEPS, RATE, DECAY = 200, 0.01, 1e-4
+#: Bytes whose passages are worked on at a time; their features take about eighty times as much.
+SLICE_BYTES = 2000 * PASSAGE_BYTES
+#: Documents that a task scores at a time.
 SLICE = 512
 
 
-def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The features of every passage of the texts, and how many passages each text has.
+def passages(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of every passage of the encoded texts, and how many passages each text has.
 
     Features: shares of byte values (those over 126 are one class) and of hashed byte pairs,
     the share of distinct eight-byte runs, which is low in repetitive passages, and last how
     full the passage is.  An empty text has one passage, all zeros.
     """
-    data = [t.encode() for t in texts]
     counts = np.array([max(1, -(-len(d) // PASSAGE_BYTES)) for d in data])
     lengths = np.array([len(d) for d in data])
     first = np.cumsum(counts) - counts
@@ -61,6 +64,34 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
                      ).astype(np.float32), counts
 
 
+def passage_slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of every passage and the number of its text, in slices of about SLICE_BYTES.
+
+    A longer text is cut between passages; each of its pieces also gets the next seven bytes,
+    into which pairs and runs reach.
+    """
+    held: list[tuple[int, bytes, int]] = []
+    size = 0
+
+    def features() -> tuple[np.ndarray, np.ndarray]:
+        x, counts = passages([piece for _, piece, _ in held])
+        own = np.array([n for _, _, n in held])
+        place = np.arange(len(x)) - np.repeat(np.cumsum(counts) - counts, counts)
+        return x[place < np.repeat(own, counts)], np.repeat([number for number, _, _ in held], own)
+
+    for number, text in enumerate(texts):
+        data = text.encode()
+        for at in range(0, max(1, len(data)), SLICE_BYTES):
+            piece = data[at:at + SLICE_BYTES + 7]
+            if held and size + len(piece) > SLICE_BYTES:
+                yield features()
+                held, size = [], 0
+            held.append((number, piece, max(1, -(-min(len(data) - at, SLICE_BYTES) // PASSAGE_BYTES))))
+            size += len(piece)
+    if held:
+        yield features()
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -74,21 +105,30 @@ class Model:
         self.weights = {name: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32) for name, shape in {
             "W": (FEATURES + 1, HIDDEN), "V": (HIDDEN, GATES), "U": (HIDDEN, GATES), "w": (GATES, 1), "c": (HIDDEN + 1, 1)}.items()}
 
-    def _forward(self, x: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        """Every layer, for documents whose passages lie one after the other in ``x``."""
-        p, first = self.weights, np.cumsum(counts) - counts
+    def _encoded(self, x: np.ndarray) -> dict[str, np.ndarray]:
+        """Each passage's encoding h and its attention e, before the passages of a document are compared."""
+        p = self.weights
         # Shares in a short passage say less, so they count as nearer to the usual ones.
         x = np.hstack([(x - self.mean) / self.spread * np.sqrt(x[:, -1:]), np.ones((len(x), 1), np.float32)])
         h = np.tanh(x @ p["W"])
         t, s = np.tanh(h @ p["V"]), _sigmoid(h @ p["U"])
-        e = ((t * s) @ p["w"])[:, 0]
+        return {"x": x, "h": h, "t": t, "s": s, "e": ((t * s) @ p["w"])[:, 0]}
+
+    def _pooled(self, h: np.ndarray, e: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """Attention a, weighted sum z and score y of documents whose passages lie one after the other."""
+        first = np.cumsum(counts) - counts
         e = np.exp(e - np.repeat(np.maximum.reduceat(e, first), counts))
         a = (e / np.repeat(np.add.reduceat(e, first), counts))[:, None]
         z = np.hstack([np.add.reduceat(a * h, first, axis=0), np.ones((len(counts), 1), np.float32)])
-        return {"x": x, "h": h, "t": t, "s": s, "a": a, "z": z, "y": _sigmoid(z @ p["c"])[:, 0]}
+        return {"a": a, "z": z, "y": _sigmoid(z @ self.weights["c"])[:, 0]}
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return self._forward(*passages(texts))["y"].astype(float) if texts else np.empty(0)
+        """The texts' scores.  Only the passages' encodings are held for all of them, a quarter of the texts' size."""
+        if not texts:
+            return np.empty(0)
+        parts = [(number, self._encoded(x)) for x, number in passage_slices(texts)]
+        h, e = (np.concatenate([part[name] for _, part in parts]) for name in ("h", "e"))
+        return self._pooled(h, e, np.bincount(np.concatenate([number for number, _ in parts])))["y"].astype(float)
 
     def fit(self, x: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
         """Adam on the mean log loss."""
@@ -96,7 +136,8 @@ class Model:
         first = np.cumsum(counts) - counts
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
         for step in range(1, STEPS + 1):
-            f = self._forward(x, counts)
+            f = self._encoded(x)
+            f |= self._pooled(f["h"], f["e"], counts)
             dy = ((f["y"] - labels) / len(labels))[:, None].astype(np.float32)
             dz = np.repeat(dy @ p["c"][:-1].T, counts, axis=0)
             da = (dz * f["h"]).sum(axis=1, keepdims=True)
@@ -115,26 +156,29 @@ class Model:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, SLICE):
-            part = batch.slice(at, SLICE)
-            x, counts = passages(part.column(2).to_pylist())
-            each = np.split(x.astype(np.float16), np.cumsum(counts)[:-1])
+        for row in range(batch.num_rows):
+            part = batch.slice(row, 1)
+            x = np.concatenate([x for x, _ in passage_slices(part.column(2).to_pylist())])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array([e.tobytes() for e in each], pa.binary())], ["order", "label", "x"])
+                [part.column(0), part.column(1), pa.array([x.astype(np.float16).tobytes()], pa.binary())], ["order", "label", "x"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Model:
     """A model from the documents that ``labels`` marks 0 or 1.
 
-    At most MAX_DOCUMENTS of them are used, chosen by a hash of the key.  Rows with
-    another or no label don't count.  Without any, all scores are near 0.5.
+    At most MAX_DOCUMENTS of them are used, chosen by a hash of the key, and of these as many as
+    have MAX_BYTES together; those over a sixteenth of that are left out.  Rows with another or no
+    label don't count.  Without any, all scores are near 0.5.
     """
     ship_package(docs.sparkSession)
     marked = labels.where(F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("label"))
     chosen = marked.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64(key), key).limit(MAX_DOCUMENTS)
-    rows = (docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .join(F.broadcast(chosen), key)
-            .select(F.xxhash64(key).alias("order"), "label", "text")
+    body = F.coalesce(F.col(text), F.lit(""))
+    labelled = materialize(
+        docs.select(key, body.alias("text"), F.octet_length(body).cast("long").alias("size")).where(F.col("size") <= MAX_BYTES // 16)
+        .join(F.broadcast(chosen), key).select(F.xxhash64(key).alias("order"), "label", "text", "size"), "labelled")
+    fitting = labelled.select("order", F.sum("size").over(Window.orderBy("order")).alias("size")).where(F.col("size") <= MAX_BYTES)
+    rows = (labelled.join(F.broadcast(fitting.select("order").distinct()), "order").select("order", "label", "text")
             .mapInArrow(_encode, "order long, label int, x binary").toPandas().sort_values(["order", "label"]))
     if not len(rows):
         return Model(np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32))

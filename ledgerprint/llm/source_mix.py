@@ -24,9 +24,9 @@ SHARE = Fraction(3, 2)
 #: How often a document can be in the mix.
 REPEATS = 2
 WORD = r"[^\x20\x09-\x0D]+"
-#: Parts in which a source's queue, and the time until all targets are met, are added up; a power
-#: of two.  Each part of either is ordered in one task.
-PARTS = 1 << 14
+#: Parts in which a source's queue is added up, and spans of the time until all targets are met;
+#: powers of two.  Each part and each span is ordered in one task.
+PARTS, SPANS = 1 << 10, 1 << 14
 
 
 def targets(sizes: dict[str | None, int], weights: Sequence[int] = WEIGHTS, share: Fraction = SHARE,
@@ -54,7 +54,7 @@ def _last_time(copies: DataFrame, words: Fraction) -> float:
     looked at closely.  That happens soon after time 1, when every source is within a document
     of its target; all that finish after time 2 are therefore one range.
     """
-    copies = copies.withColumn("span", F.least(F.floor(F.col("finish") * PARTS), F.lit(2 * PARTS)))
+    copies = copies.withColumn("span", F.least(F.floor(F.col("finish") * SPANS), F.lit(2 * SPANS)))
     spans = copies.groupBy("span").agg(F.sum("size").alias("words"))
     total = F.sum("words").over(Window.orderBy("span"))
     over = spans.select("span", "words", total.alias("total")).where(F.col("total") > int(words)).orderBy("span").first()
@@ -62,7 +62,7 @@ def _last_time(copies: DataFrame, words: Fraction) -> float:
         return math.inf
     inside = copies.where(F.col("span") == over.span).select("finish", F.sum("size").over(Window.orderBy("finish")).alias("words"))
     last = inside.where(F.col("words") <= int(words) - (over.total - over.words)).agg(F.max("finish")).first()[0]
-    return math.nextafter(over.span / PARTS, 0) if last is None else last
+    return math.nextafter(over.span / SPANS, 0) if last is None else last
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[int] = WEIGHTS,

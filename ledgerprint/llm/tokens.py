@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -20,6 +22,9 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Where the vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the encoder's pattern can't take in one go; its matching needs a step back for each character.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 def _byte_of_character() -> dict[str, int]:
     """The byte that each character of the vocabulary's pieces stands for.
@@ -57,8 +62,18 @@ class Vocabulary:
                                  special_tokens=self.special)
 
     def encode(self, text: str):
-        """The text's ids, as a numpy array of unsigned 32-bit integers."""
-        return self.encoder.encode_to_numpy(text, allowed_special="all")
+        """The text's ids, as a numpy array of unsigned 32-bit integers.
+
+        A long run of white space is merged on its own.  Its last character stays with the word after it.
+        """
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.encoder.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      np.array(self.encoder._encode_single_piece(text[run.start():end]), np.uint32)]
+            at = end
+        rest = self.encoder.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
 
     def table(self) -> pa.Array:
         """The pieces as bytes, at the position of their ids."""

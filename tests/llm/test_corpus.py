@@ -100,6 +100,13 @@ def test_packing_places_every_token_once_without_padding(docs, empty):
             assert offset == end
             end += length
         assert end == context <= 1024 and end & (end - 1) == 0
+    # Every tier's step groups have the same tokens, but for one group at most.
+    windows = {r.sequence_id: (r.context, r.step_group) for r in rows}
+    tokens = Counter()
+    for context, group in windows.values():
+        tokens[context, group] += context
+    smaller = Counter(context for (context, _), n in tokens.items() if n != packing.STEP_TOKENS)
+    assert set(smaller.values()) <= {1} and all(n <= packing.STEP_TOKENS for n in tokens.values())
     assert packing.pack(empty).count() == 0
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -76,8 +77,36 @@ def test_pipeline_stages_keep_the_columns(spark, docs, scratch, rows):
 
 
 def test_passages_do_not_depend_on_the_texts_around_them():
-    texts = ["", "one", "a longer text than that", "x" * 5000, "é", ""]
+    texts = [t.encode() for t in ("", "one", "a longer text than that", "x" * 5000, "é", "")]
     together, counts = quality_classifier.passages(texts)
     alone = [quality_classifier.passages([t])[0] for t in texts]
     assert [len(x) for x in alone] == counts.tolist()
     assert np.array_equal(together, np.concatenate(alone))
+
+
+@pytest.mark.parametrize("passages", [1, 3, 50])
+def test_passages_of_a_cut_text_are_those_of_the_whole(monkeypatch, passages):
+    monkeypatch.setattr(quality_classifier, "SLICE_BYTES", passages * quality_classifier.PASSAGE_BYTES)
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abc é") for _ in range(n)) for n in (0, 3000, 1, 400, 399, 401, 4096, 0, 7, 10_000)]
+    whole, counts = quality_classifier.passages([t.encode() for t in texts])
+    parts = list(quality_classifier.passage_slices(texts))
+    assert np.array_equal(np.concatenate([x for x, _ in parts]), whole)
+    assert np.bincount(np.concatenate([number for _, number in parts])).tolist() == counts.tolist()
+
+
+def test_long_runs_of_one_character_are_encoded_as_the_library_does(spark):
+    """Made-up texts that a pattern with steps back can't split at once."""
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    n = 1_100_000
+    texts = [" " * n, "a" * n, "one" + "\r\n" * (n // 2) + "two" + " " * n + "x<|endoftext|>" + "\u3000" * n + "\t"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: plain.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+    found = bpe.decode(bpe.encode(rows)).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in found} == want
+    assert all(r.decoded == texts[r.doc_id] for r in found)
+    lengths = {r.n_tokens for r in token_counts.length_histogram(rows).collect()}
+    assert lengths == {len(ids) for ids in want.values()}
+    assert packing.pack(rows).agg(F.sum("length")).first()[0] == sum(map(len, want.values())) + len(texts)
