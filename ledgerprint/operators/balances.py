@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerprint.functions.money import MONEY, money_sum, round_money
+from ledgerprint.functions.money import MONEY, money_sum
 from ledgerprint.operators.prepare import TEXT_FILL, uppercase_columns
+from ledgerprint.operators.sequence import scan
 
 BALANCES = ("EMPLOYEE_BALANCE", "AUTOMATIC_BALANCE", "MATCHING_BALANCE", "ACT_BAL_ROW_TOTAL")
 TOTAL_NAMES = ("EMPLOYEE_BALANCE_TOTAL", "AUTOMATIC_BALANCE_TOTAL", "MATCHING_BALANCE_TOTAL",
@@ -41,21 +42,15 @@ def balance_lines(snapshots: DataFrame, by: Sequence[str] = ("REQUEST_ID",),
     separator, the fund totals by fund, and a closing separator.  Fields a line type
     lacks are NULL.
 
-    All is computed by windows within each report, so the snapshots are read and
-    shuffled once: a report's last row brings the separators along, and the first row
-    of each fund that fund's total.
+    The balance rows are numbered in parts and the other lines come from the funds' sums, so
+    a large report is spread over many tasks.
     """
-    report = Window.partitionBy(*by)
-    of_fund = Window.partitionBy(*by, "_FUND")
     rows = uppercase_columns(snapshots).withColumns({
         "_FUND": _text("FUND_SHORT_NAME"),
         **{b: F.coalesce(F.col(b), F.lit(0)).cast(MONEY) for b in BALANCES}})
-    rows = rows.withColumns({
-        "_RN": F.row_number().over(report.orderBy(order)), "_ROWS": F.count(F.lit(1)).over(report),
-        "_FUND_NO": F.dense_rank().over(report.orderBy("_FUND")),
-        "_IN_FUND": F.row_number().over(of_fund.orderBy(order)),
-        **{f"_TOTAL_{b}": round_money(F.sum(b).over(of_fund)) for b in BALANCES},
-    }).withColumn("_FUNDS", F.max("_FUND_NO").over(report))
+    funds = rows.groupBy(*by, "_FUND").agg(F.count(F.lit(1)).alias("_N"), *[money_sum(b).alias(b) for b in BALANCES])
+    totals = funds.groupBy(*by).agg(
+        F.sum("_N").alias("_ROWS"), F.array_sort(F.collect_list(F.struct("_FUND", *BALANCES))).alias("_FUNDS"))
 
     def line(number: Column, kind: str, **values: Column) -> Column:
         types = {"POST_DATE": "date", "PAY_DATE": "date", "ACTIVITY_TEXT": "string", "AE": "string", "RV": "string",
@@ -64,17 +59,15 @@ def balance_lines(snapshots: DataFrame, by: Sequence[str] = ("REQUEST_ID",),
                         *[values.get(name, F.lit(None)).cast(kind_of).alias(name) for name, kind_of in types.items()])
 
     def separator(number: Column) -> Column:
-        return F.when(last, line(number, "separator", ACTIVITY_TEXT=F.lit(SEPARATOR)))
+        return F.array(line(number, "separator", ACTIVITY_TEXT=F.lit(SEPARATOR)))
 
-    first, last = F.col("_RN") == 1, F.col("_RN") == F.col("_ROWS")
+    first = F.col("RN") == 1
     balance = line(
-        F.col("_RN"), "balance", POST_DATE=F.col("POST_DATE1"), PAY_DATE=F.col("PAY_DATE1"),
+        F.col("RN"), "balance", POST_DATE=F.col("POST_DATE1"), PAY_DATE=F.col("PAY_DATE1"),
         ACTIVITY_TEXT=F.when(first, F.lit(CURRENT_BALANCE_LABEL)).otherwise(_text("ACTIVITY1")),
         AE=_text("AE1"), RV=_text("RV1"), FUND_TEXT=F.when(first, F.col("_FUND")).otherwise(F.lit("")),
         **{m: F.col(b) for b, m in zip(BALANCES, LINE_MEASURES)})
-    total = F.when(F.col("_IN_FUND") == 1, line(
-        F.col("_ROWS") + 1 + F.col("_FUND_NO"), "fund_total", FUND_TEXT=F.col("_FUND"),
-        **{m: F.col(f"_TOTAL_{b}") for b, m in zip(BALANCES, LINE_MEASURES)}))
-    lines = F.array_compact(F.array(balance, separator(F.col("_ROWS") + 1), total,
-                                    separator(F.col("_ROWS") + F.col("_FUNDS") + 2)))
-    return rows.select(*by, F.inline(lines))
+    fund_totals = F.transform("_FUNDS", lambda fund, i: line(
+        F.col("_ROWS") + 2 + i, "fund_total", FUND_TEXT=fund["_FUND"], **{m: fund[b] for b, m in zip(BALANCES, LINE_MEASURES)}))
+    closing = F.concat(separator(F.col("_ROWS") + 1), fund_totals, separator(F.col("_ROWS") + F.size("_FUNDS") + 2))
+    return scan(rows, by, (order,)).select(*by, F.inline(F.array(balance))).unionByName(totals.select(*by, F.inline(closing)))

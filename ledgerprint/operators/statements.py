@@ -3,9 +3,9 @@
 Plan shape (one per batch of requests, whatever their number):
 
 1. The ledger is cut to the requests' date span (pushed into the scan) and
-   participants (a semi-join; see ``scoped_ledger``), filled, and summed per
-   participant, posting date, activity, fund and flags.  The partial aggregate
-   runs map-side, so a participant holding a large share of all rows never
+   participants (a filter of fixed size; see ``scoped_ledger``), filled, and summed
+   per participant, posting date, activity, fund and flags.  This comes before the
+   first shuffle, so a participant holding a large share of all rows never
    reaches one task whole: what is shuffled is bounded by the number of
    distinct key tuples, not by ledger rows.
 2. That detail joins the accepted requests on the participant, with the

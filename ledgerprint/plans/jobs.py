@@ -33,7 +33,7 @@ from ledgerprint.render.pdf import table_pdf
 from ledgerprint.render.pdf_text import printed_text
 from ledgerprint.session import session_zone, work_folder
 from ledgerprint.sinks.files import publish
-from ledgerprint.sources.files import binary_files
+from ledgerprint.sources.files import named_contents
 from ledgerprint.tables import materialize, read_table
 
 SUMS = ("EMPLOYEE_SUM", "AUTOMATIC_SUM", "MATCHING_SUM", "ROW_TOTAL_SUM")
@@ -74,7 +74,8 @@ def publish_statements(parts: StatementParts, root: str, zone: str, kinds: tuple
                 "REQUEST_ID", F.lit(None).cast("string").alias("ERROR"), F.encode(F.col("HTML"), "UTF-8").alias("CONTENT"))
         else:
             content = statement_pdf(parts, zone, layout).select("REQUEST_ID", "ERROR", F.col("PDF").alias("CONTENT"))
-        named = content.join(keys, "REQUEST_ID").select(
+        # Hashing the short keys spares a sort of the documents.
+        named = content.join(keys.hint("shuffle_hash"), "REQUEST_ID").select(
             "REQUEST_ID", "ERROR", document_paths(kind, zone).alias("REL_PATH"), "CONTENT")
         docs = named if docs is None else docs.unionByName(named)
     manifest = publish(docs, root, manifest_dir or work_folder(spark, "manifest"))
@@ -111,10 +112,9 @@ def sink_pdf(spark: SparkSession, folder: str, root: str | None = None,
 def pdf_text(spark: SparkSession, folder: str, root: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Publish every accepted request's PDF statement and return the text read back from the files."""
     root = _output_root(spark, root)
-    sink_pdf(spark, folder, root, run_ts)
-    files = binary_files(spark, root).where(F.col("path").endswith(".pdf"))
-    request = F.regexp_extract("path", r"_(-?\d+)\.pdf$", 1).cast("long").alias("REQUEST_ID")
-    return printed_text(files.select(request, "content"), F.col("content"))
+    files = named_contents(sink_pdf(spark, folder, root, run_ts), root, f"{root}/")
+    request = F.regexp_extract("PATH", r"_(-?\d+)\.pdf$", 1).cast("long").alias("REQUEST_ID")
+    return printed_text(files.select(request, "BYTES"), F.col("BYTES"))
 
 
 def statement_summary(lines: DataFrame) -> DataFrame:

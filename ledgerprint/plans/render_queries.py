@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerprint.functions.dates import run_stamp
 from ledgerprint.operators import balances, requests, sequence, statements
 from ledgerprint.operators.prepare import project_header, uppercase_columns
+from ledgerprint.operators.totals import MEASURES
 from ledgerprint.render import html, pdf
 from ledgerprint.render.layout import STATEMENT_LAYOUT, Layout
 from ledgerprint.session import session_zone
@@ -81,23 +83,36 @@ def render_pdf(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS,
     return statement_pdf(_parts(spark, folder, run_ts), session_zone(spark), layout)
 
 
-def bundle_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested record per accepted request, as a template or an API takes it.
+def bundle_report(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """:func:`bundled` for every accepted request of ``folder``."""
+    return bundled(_parts(spark, folder, run_ts), session_zone(spark))
 
-    REQUEST_ID, PART_SSN, HEADERS (the projected header records) and LINES (the labelled
-    statement lines in printed order).  Both lists are empty where there is nothing.
+
+def bundled(parts: StatementParts, zone: str = "UTC") -> DataFrame:
+    """One nested record per request, as a template or an interface takes it.
+
+    REQUEST_ID, PART_SSN, HEADERS (the projected header records), LINES (the labelled detail and
+    subtotal lines in printed order), FUND_TOTALS, GRAND_TOTALS (one, or none without ledger rows),
+    RUN_DATE and RUN_TIME as printed.  Lists are empty where there is nothing.
     """
-    parts = _parts(spark, folder, DEFAULT_RUN_TS)
 
     def nested(rows: DataFrame, name: str, first: str) -> DataFrame:
         fields = [first, *[c for c in rows.columns if c not in ("REQUEST_ID", first)]]
         return rows.groupBy("REQUEST_ID").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
 
-    lines, headers = nested(parts.lines.drop("PART_SSN"), "LINES", "LINE_NO"), nested(parts.headers, "HEADERS", "SSN")
-    joined = (parts.requests.select("REQUEST_ID", "PART_SSN").join(headers, "REQUEST_ID", "left")
-              .join(lines, "REQUEST_ID", "left"))
+    lines, headers = nested(parts.lines.drop("PART_SSN"), "_ALL", "LINE_NO"), nested(parts.headers, "HEADERS", "SSN")
+
+    def section(kinds: tuple[str, ...], fields: tuple[str, ...]) -> F.Column:
+        found = F.filter("_ALL", lambda line: line["LINE_TYPE"].isin(*kinds))
+        return F.transform(found, lambda line: F.struct(*[line[f].alias(f) for f in fields])) if fields else found
+
+    stamp = run_stamp(F.col("RUN_TS"), session_zone=zone)
+    joined = parts.requests.join(headers, "REQUEST_ID", "left").join(lines, "REQUEST_ID", "left").withColumns({
+        "LINES": section(("detail", "subtotal"), ()), "FUND_TOTALS": section(("fund_total",), ("FUND", *MEASURES)),
+        "GRAND_TOTALS": section(("grand_total",), MEASURES)})
     return joined.select("REQUEST_ID", "PART_SSN", *[
-        F.coalesce(F.col(name), F.array().cast(joined.schema[name].dataType)).alias(name) for name in ("HEADERS", "LINES")])
+        F.coalesce(F.col(name), F.array().cast(joined.schema[name].dataType)).alias(name)
+        for name in ("HEADERS", "LINES", "FUND_TOTALS", "GRAND_TOTALS")], stamp["RUN_DATE"].alias("RUN_DATE"), stamp["RUN_TIME"].alias("RUN_TIME"))
 
 
 def render_plan_year_html(spark: SparkSession, folder: str) -> DataFrame:

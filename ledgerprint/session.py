@@ -51,7 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                          "a folder on one machine does not survive a lost executor")
     local = tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from compare import diff, duckdb_rows, spark_rows
 from conftest import data_root
+from ledgerprint.operators import sequence
 from ledgerprint.plans import intake_queries, ledger_jobs, oracle, report_queries, statement_queries
 
 MODULES = (statement_queries, report_queries, intake_queries, ledger_jobs)
@@ -34,3 +35,13 @@ def test_matches_reference_sql(spark, name, folder):
     assert len(df.columns) == len(expected[0]) if expected else True
     message = diff(got, expected)
     assert not message, f"{name} at {folder}:\n{message}"
+
+
+@pytest.mark.parametrize("rows", [1, 2, 7])
+@pytest.mark.parametrize("name", ["row_position", "group_end", "running_totals", "plan_year_subtotals", "plan_year_lines",
+                                  "balance_lines"])
+def test_reports_split_into_parts_stay_the_same(spark, monkeypatch, name, rows):
+    monkeypatch.setattr(sequence, "PART_ROWS", rows)
+    path = data_root() / "odd"
+    message = diff(spark_rows(query(name)(spark, str(path))), duckdb_rows(path, oracle.reference_sql(name)))
+    assert not message, message

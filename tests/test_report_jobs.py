@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerprint.plans import custom_reports, jobs, ledger_jobs
+from ledgerprint.plans import custom_reports, jobs, ledger_jobs, render_queries
 from ledgerprint.render.layout import STATEMENT_LAYOUT
 from ledgerprint.tables import read_table
 from test_documents import pdf_lines
@@ -118,3 +118,22 @@ def test_custom_report_prints_every_customer(spark, scratch):
     assert "12345678.90" in text_of(first.PDF_PATH) and "Ann & Co" in text_of(first.PDF_PATH)
     assert "12345679.00" in Path(first.HTML_PATH).read_text() and "Ann &amp; Co" in Path(first.HTML_PATH).read_text()
     assert len([p for p in Path(f"{scratch}/out").rglob("*.*") if p.is_file() and not p.name.startswith(".")]) == 4
+
+
+def test_bundled_reports_hold_every_section(spark, folder):
+    rows = {r.REQUEST_ID: r for r in render_queries.bundle_report(spark, folder, "2026-07-01T12:34:56Z").collect()}
+    assert sorted(rows) == [1, 2]
+    found = rows[1]
+    assert [h.PARTICIPANT_NAME for h in found.HEADERS] == ["A. Nyone"]
+    assert [(x.LINE_TYPE, x.POST_DATE_TEXT, x.ACTIVITY_TEXT, x.FUND_TEXT, x.EMPLOYEE) for x in found.LINES] == [
+        ("detail", "2024-01-05", LONG_ACTIVITY, "G", M("-9999999999999.99")), ("subtotal", "", "", "*****", M("-9999999999999.99")),
+        ("detail", "2024-03-01", "Loan", "L Income", M("10.00")), ("subtotal", "", "", "*****", M("10.00"))]
+    assert [(x.FUND, x.ROW_TOTAL) for x in found.FUND_TOTALS] == [("G", M("-9999999999999.99")), ("L Income", M("10.00"))]
+    assert [x.EMPLOYEE for x in found.GRAND_TOTALS] == [M("-9999999999989.99")]
+    # Printed in the time of the office, not of the session.
+    assert (found.RUN_DATE, found.RUN_TIME) == ("01/07/26", "07:34:56")
+
+
+def test_text_is_read_from_the_run_s_own_files(spark, folder, scratch):
+    first = jobs.pdf_text(spark, folder, f"{scratch}/out", "2026-07-01T12:00:00Z").count()
+    assert first > 0 and jobs.pdf_text(spark, folder, f"{scratch}/out", "2026-07-02T12:00:00Z").count() == first
