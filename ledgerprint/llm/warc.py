@@ -75,7 +75,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(later, "continuation").when(kept, "response").otherwise("revisit"),
         _header("WARC-Record-ID", F.when(later, F.regexp_replace(name, ">", F.concat(
             F.lit(":"), F.col("i").cast("string"), F.lit(">")))).otherwise(name)),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Segment-Number", F.when(cut, F.col("i") + 1)),
         _header("WARC-Segment-Origin-ID", F.when(later, name)),

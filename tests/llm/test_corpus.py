@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import hashlib
 import os
 import random
@@ -191,3 +193,15 @@ def test_archives_give_pages_back(spark, scratch):
         assert (r.payload_bytes, r.payload_digest, r.complete) == (len(data), hashlib.sha256(data).hexdigest(), True)
         assert r.refers_to == {4: "<urn:page:3>", 7: "<urn:page:6>"}.get(key)
         assert r.payload is None if key in (4, 7) else bytes(r.payload) == data
+
+
+def test_archive_dates_are_in_universal_time(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        warc.write_archives(spark.createDataFrame([(1, None, "x")], "page_id long, url string, html string"), f"{scratch}/dated")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = b"".join(gzip.decompress(p.read_bytes()) for p in scratch.joinpath("dated").glob("part*.gz")).decode()
+    written = dt.datetime.strptime(re.search(r"WARC-Date: (\S+)", text)[1], "%Y-%m-%dT%H:%M:%SZ")
+    assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - written) < dt.timedelta(minutes=10)
