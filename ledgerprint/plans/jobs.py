@@ -33,6 +33,7 @@ from ledgerprint.render.pdf import table_pdf
 from ledgerprint.render.pdf_text import printed_text
 from ledgerprint.session import session_zone, work_folder
 from ledgerprint.sinks.files import publish
+from ledgerprint.sinks.joined import publish_joined
 from ledgerprint.sources.files import named_contents
 from ledgerprint.tables import materialize, read_table
 
@@ -162,13 +163,24 @@ def statement_reports(report_requests: DataFrame, routes: DataFrame, participant
         "HTML_PATH", "PDF_PATH")
 
 
-def _named_reports(docs: DataFrame, content: str, prefix: str, run_ts: str, zone: str) -> DataFrame:
-    """``docs`` with column ``content`` as CONTENT and the run-date path of each document."""
+def _report_path(prefix: str, ext: str, run_ts: str, zone: str) -> F.Column:
+    """The run-date path of a request's document, below the output root."""
     s = run_stamp(run_ts_column(run_ts), session_zone=zone)
-    rel = F.concat(F.lit("year="), s["RUN_YEAR"], F.lit("/month="), s["RUN_MONTH"],
-                   F.lit("/day="), s["RUN_DAY"], F.lit(f"/{prefix}_"),
-                   F.col("REQUEST_ID").cast("string"), F.lit(f".{content.lower()}"))
-    return docs.withColumn("REL_PATH", rel).withColumnRenamed(content, "CONTENT")
+    return F.concat(F.lit("year="), s["RUN_YEAR"], F.lit("/month="), s["RUN_MONTH"],
+                    F.lit("/day="), s["RUN_DAY"], F.lit(f"/{prefix}_"),
+                    F.col("REQUEST_ID").cast("string"), F.lit(f".{ext}"))
+
+
+def _publish_lines(rows: DataFrame, totals: DataFrame, around: tuple[str, str], prefix: str, root: str | None,
+                   run_ts: str) -> DataFrame:
+    """Write the document of each request's line rows, however long it is; ``totals`` with its HTML_PATH."""
+    spark = rows.sparkSession
+    root = _output_root(spark, root)
+    path = _report_path(prefix, "html", run_ts, session_zone(spark))
+    start, end = (text.encode() for text in around)
+    publish_joined(html.line_pieces(rows).withColumn("REL_PATH", path), root, work_folder(spark, "manifest"), start,
+                   lambda marks, count, size: iter([end]))
+    return totals.withColumn("HTML_PATH", F.concat(F.lit(f"{root}/"), path))
 
 
 def plan_year_report_job(spark: SparkSession, folder: str, root: str | None = None,
@@ -183,13 +195,8 @@ def plan_year_reports(extract: DataFrame, root: str | None = None, run_ts: str =
 
     Bad amounts print as given and count as zero in the totals.
     """
-    spark = extract.sparkSession
     lines = materialize(sequence.plan_year_lines(uppercase_columns(extract)), "plan-year-lines")
-    manifest = publish(
-        _named_reports(html.plan_year_html(lines, layout), "HTML", "PlanYear", run_ts, session_zone(spark)),
-        _output_root(spark, root), work_folder(spark, "manifest-plan-year"))
-    return _plan_year_totals(lines).join(
-        manifest.select("REQUEST_ID", F.col("PATH").alias("HTML_PATH")), "REQUEST_ID", "left")
+    return _publish_lines(html.plan_year_rows(lines), _plan_year_totals(lines), html.around_lines(layout), "PlanYear", root, run_ts)
 
 
 def _plan_year_totals(lines: DataFrame) -> DataFrame:
@@ -211,13 +218,8 @@ def balance_report_job(spark: SparkSession, folder: str, root: str | None = None
 def balance_reports(snapshots: DataFrame, root: str | None = None, run_ts: str = DEFAULT_RUN_TS,
                     layout: Layout = BALANCE_LAYOUT) -> DataFrame:
     """One account-balance HTML section per snapshot request, with row counts and totals."""
-    spark = snapshots.sparkSession
     lines = materialize(balances.balance_lines(snapshots), "balance-lines")
-    manifest = publish(
-        _named_reports(html.balance_html(lines, layout), "HTML", "Balance", run_ts, session_zone(spark)),
-        _output_root(spark, root), work_folder(spark, "manifest-balance"))
-    return _balance_totals(lines).join(
-        manifest.select("REQUEST_ID", F.col("PATH").alias("HTML_PATH")), "REQUEST_ID", "left")
+    return _publish_lines(html.balance_rows(lines), _balance_totals(lines), html.around_lines(layout, "h2"), "Balance", root, run_ts)
 
 
 def _balance_totals(lines: DataFrame) -> DataFrame:
@@ -251,8 +253,8 @@ def extract_pdf_job(spark: SparkSession, folder: str, root: str | None = None,
         printed = lines.select("REQUEST_ID", "LINE_NO", "LINE_TYPE",
                                F.array(*[F.coalesce(c.cast("string"), blank) for c in cells]).alias("CELLS"))
         documents = table_pdf(lines.select("REQUEST_ID").distinct(), printed, layout).select(
-            F.lit(report).alias("REPORT"), "REQUEST_ID", "ERROR", "PDF")
-        docs.append(_named_reports(documents, "PDF", prefix, run_ts, session_zone(spark)))
+            F.lit(report).alias("REPORT"), "REQUEST_ID", "ERROR", F.col("PDF").alias("CONTENT"))
+        docs.append(documents.withColumn("REL_PATH", _report_path(prefix, "pdf", run_ts, session_zone(spark))))
         totals.append(summary.select(F.lit(report).alias("REPORT"), "REQUEST_ID", "LINE_COUNT", "ROW_TOTAL"))
     manifest = publish(docs[0].unionByName(docs[1]), _output_root(spark, root), work_folder(spark, "manifest-extracts"))
     return totals[0].unionByName(totals[1]).join(manifest, ["REPORT", "REQUEST_ID"]).select(

@@ -2,7 +2,8 @@
 
 Every cell is escaped and formatted on the JVM; a document is one
 ``array_join`` over its lines, ordered by line number, so rendering runs as
-an aggregate per report with no Python in the plan.
+an aggregate per report with no Python in the plan.  Reports of any length come in
+pieces of so many lines (:func:`line_pieces`), which the sink joins.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from ledgerprint.render.layout import (
     Layout,
 )
 
+# Lines in one piece of a document that is written in pieces.
+PIECE_LINES = 10_000
+
 STYLE = (
     "body{font-family:Arial,Helvetica,sans-serif;font-size:9pt}"
     "table.lines{border-collapse:collapse;width:100%}"
@@ -141,26 +145,50 @@ def statement_html(requests: DataFrame, headers: DataFrame, labelled: DataFrame,
     return joined.select("REQUEST_ID", html.alias("HTML"))
 
 
-def plan_year_html(lines: DataFrame, layout: Layout = PLAN_YEAR_LAYOUT,
-                   by: str = "REQUEST_ID") -> DataFrame:
-    """One plan-year report per request: six right-aligned columns, bold subtotals
-    between dashed rows."""
+def around_lines(layout: Layout, heading: str = "h1") -> tuple[str, str]:
+    """What comes before and after the line rows in a document of nothing but a title and a line table."""
+    title = escape(layout.title)
+    return (f'<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>{title}</title><style>{STYLE}</style></head><body>\n'
+            f'<{heading}>{title}</{heading}><table class="lines"><thead>{head_row(layout.columns)}</thead><tbody>\n',
+            "\n</tbody></table>\n</body></html>\n")
+
+
+def _whole(rows: DataFrame, by: str, around: tuple[str, str]) -> DataFrame:
+    body = rows.groupBy(by).agg(ordered_join(F.col("LINE_NO"), F.col("TR")).alias("_BODY"))
+    return body.select(by, F.concat(F.lit(around[0]), F.col("_BODY"), F.lit(around[1])).alias("HTML"))
+
+
+def line_pieces(rows: DataFrame, by: str = "REQUEST_ID", size: int = PIECE_LINES) -> DataFrame:
+    """``by``, PIECE_NO and CONTENT: the line rows of each document, ``size`` to a piece.
+
+    ``rows`` has LINE_NO, counted from 1, and TR.  The pieces in order, between the two
+    texts of :func:`around_lines`, are the document.
+    """
+    piece = F.floor((F.col("LINE_NO") - 1) / size)
+    texts = rows.groupBy(by, piece.alias("PIECE_NO")).agg(ordered_join(F.col("LINE_NO"), F.col("TR")).alias("_TEXT"))
+    apart = F.when(F.col("PIECE_NO") > 0, F.lit("\n")).otherwise(F.lit(""))
+    return texts.select(by, "PIECE_NO", F.encode(F.concat(apart, "_TEXT"), "UTF-8").alias("CONTENT"))
+
+
+def plan_year_rows(lines: DataFrame, by: str = "REQUEST_ID") -> DataFrame:
+    """``by``, LINE_NO and TR of plan-year lines: six columns, bold subtotals between dashed rows."""
     amounts = ["EMPLOYEE_CONTRIBUTION", "AGENCY_AUTOMATIC", "MATCHING_DOLLAR_CONTRIBUTION",
                "ROW_TOTAL"]
     cells = [cell(F.col("YEAR_TEXT")), cell(F.col("ACTIVITY")), *[cell(F.col(a)) for a in amounts]]
     dash = '<tr class="dash">' + "<td></td>" * 6 + "</tr>"
     tr = F.when(F.col("LINE_TYPE") == "subtotal",
                 F.concat(F.lit(dash), row(cells, "subtotal bold"), F.lit(dash))).otherwise(row(cells))
-    body = lines.groupBy(by).agg(ordered_join(F.col("LINE_NO"), tr).alias("_BODY"))
-    html = document(layout.title, F.concat(
-        F.lit(f'<h1>{escape(layout.title)}</h1><table class="lines"><thead>{head_row(layout.columns)}'
-              "</thead><tbody>\n"), F.col("_BODY"), F.lit("\n</tbody></table>")))
-    return body.select(by, html.alias("HTML"))
+    return lines.select(by, "LINE_NO", tr.alias("TR"))
 
 
-def balance_html(lines: DataFrame, layout: Layout = BALANCE_LAYOUT,
-                 by: str = "REQUEST_ID") -> DataFrame:
-    """One account-balance section per request: a twelve-column table body."""
+def plan_year_html(lines: DataFrame, layout: Layout = PLAN_YEAR_LAYOUT,
+                   by: str = "REQUEST_ID") -> DataFrame:
+    """One plan-year report per request, as one text."""
+    return _whole(plan_year_rows(lines, by), by, around_lines(layout))
+
+
+def balance_rows(lines: DataFrame, by: str = "REQUEST_ID") -> DataFrame:
+    """``by``, LINE_NO and TR of account-balance lines: twelve columns."""
     blank = F.lit("")
 
     def date(c: str) -> Column:
@@ -169,12 +197,13 @@ def balance_html(lines: DataFrame, layout: Layout = BALANCE_LAYOUT,
     cells = [blank, blank, date("POST_DATE"), date("PAY_DATE"), F.col("ACTIVITY_TEXT"), F.col("AE"),
              F.col("RV"), F.col("FUND_TEXT"),
              *[F.col(m).cast("string") for m in ("EMPLOYEE", "AUTOMATIC", "MATCHING", "ROW_TOTAL")]]
-    tr = row([cell(c) for c in cells], F.col("LINE_TYPE"))
-    body = lines.groupBy(by).agg(ordered_join(F.col("LINE_NO"), tr).alias("_BODY"))
-    html = document(layout.title, F.concat(
-        F.lit(f'<h2>{escape(layout.title)}</h2><table class="lines"><thead>{head_row(layout.columns)}'
-              "</thead><tbody>\n"), F.col("_BODY"), F.lit("\n</tbody></table>")))
-    return body.select(by, html.alias("HTML"))
+    return lines.select(by, "LINE_NO", row([cell(c) for c in cells], F.col("LINE_TYPE")).alias("TR"))
+
+
+def balance_html(lines: DataFrame, layout: Layout = BALANCE_LAYOUT,
+                 by: str = "REQUEST_ID") -> DataFrame:
+    """One account-balance section per request, as one text."""
+    return _whole(balance_rows(lines, by), by, around_lines(layout, "h2"))
 
 
 def table_html(headers: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
