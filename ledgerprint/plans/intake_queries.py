@@ -69,9 +69,9 @@ def event_intake_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def trigger_intake_job(spark: SparkSession, inbox: str, routes: DataFrame, accepted_dir: str,
                        rejected_dir: str, origin: str = "s3://") -> DataFrame:
-    """Parse and route every trigger file below ``inbox``; write accepted and rejected.
+    """Parse and route every trigger file below ``inbox``; write accepted and rejected to two new folders.
 
-    Files are read whole (``binaryFile`` with its fixed schema) and parsed in
+    Files are listed and read whole by the executors and parsed in
     one pass; the routed requests are written once, then split into the
     accepted table and the rejected table (with REASON).  Returns every row.
     """
@@ -81,6 +81,6 @@ def trigger_intake_job(spark: SparkSession, inbox: str, routes: DataFrame, accep
     files = read_text_files(spark, inbox, origin)
     rows = materialize(intake.trigger_requests(files, routes).select(*intake.REQUEST_COLUMNS),
                        "trigger-requests")
-    rows.where(F.col("REASON").isNull()).write.mode("overwrite").parquet(accepted_dir)
-    rows.where(F.col("REASON").isNotNull()).write.mode("overwrite").parquet(rejected_dir)
+    rows.where(F.col("REASON").isNull()).write.parquet(accepted_dir)
+    rows.where(F.col("REASON").isNotNull()).write.parquet(rejected_dir)
     return rows

@@ -64,7 +64,7 @@ def publish_statements(parts: StatementParts, root: str, zone: str, kinds: tuple
     requested kinds go through one publishing job (the documents of both kinds
     are one union of rows), so the sink runs once per batch.  Returns the
     manifest of each kind: REQUEST_ID, ERROR (what a PDF could not show, else NULL),
-    PATH and SIZE_BYTES.  The whole manifest is kept in ``manifest_dir``.
+    PATH and SIZE_BYTES.  The whole manifest is kept in a new folder below ``manifest_dir``.
     """
     spark = parts.requests.sparkSession
     keys = parts.requests.select("REQUEST_ID", "PART_SSN", "RUN_TS", "DOC_ID")
@@ -139,7 +139,7 @@ def statement_reports(report_requests: DataFrame, routes: DataFrame, participant
     """Every request published as an HTML and a PDF statement, or rejected with a reason.
 
     One row per request: STATUS, REASON, LINE_COUNT, the grand-total sums and
-    the two document paths (NULL when rejected).  The manifest in ``manifest_dir`` says
+    the two document paths (NULL when rejected).  The manifest, in a new folder below ``manifest_dir``, says
     which PDFs could not show every character.
     """
     spark = ledger.sparkSession

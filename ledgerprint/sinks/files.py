@@ -68,11 +68,12 @@ def publish(docs: DataFrame, root: str, manifest_dir: str, path_col: str = "REL_
     ``docs`` holds the relative path and the content (text is written as UTF-8,
     binary as is).  Its other columns, such as the document's key and an error
     status, go into the manifest.  Runs one Spark job and reads the manifest back
-    from ``manifest_dir``.
+    from a new folder below ``manifest_dir``.
     """
     ship_package(docs.sparkSession)
     root = root.rstrip("/")
     fs, base = filesystem(root)
+    manifest = f"{manifest_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     staging_rel = f"_staging-{uuid.uuid4().hex}"
     fs.create_dir(f"{base}/{staging_rel}", recursive=True)
     try:
@@ -80,10 +81,10 @@ def publish(docs: DataFrame, root: str, manifest_dir: str, path_col: str = "REL_
         written = docs.select(*[f.name for f in kept], path_col, content_col).mapInPandas(
             _writer(root, f"{root}/{staging_rel}", path_col, content_col),
             T.StructType([*kept, T.StructField("PATH", T.StringType()), T.StructField("SIZE_BYTES", T.LongType())]))
-        written.write.mode("overwrite").parquet(manifest_dir)
+        written.write.parquet(manifest)
     finally:
         fs.delete_dir(f"{base}/{staging_rel}")
-    return docs.sparkSession.read.parquet(manifest_dir)
+    return docs.sparkSession.read.parquet(manifest)
 
 
 MOVES = T.StructType([
@@ -116,9 +117,8 @@ def move_files(pairs: DataFrame, result_dir: str) -> DataFrame:
 
     Safe to repeat: a source already gone counts as moved when its
     destination exists.  Returns SOURCE_PATH, DEST_PATH and MOVED, written
-    once to ``result_dir``.
+    once to ``result_dir``, a new folder.
     """
     ship_package(pairs.sparkSession)
-    pairs.select("SOURCE_PATH", "DEST_PATH").mapInPandas(_mover, MOVES).write.mode(
-        "overwrite").parquet(result_dir)
+    pairs.select("SOURCE_PATH", "DEST_PATH").mapInPandas(_mover, MOVES).write.parquet(result_dir)
     return pairs.sparkSession.read.parquet(result_dir)

@@ -117,6 +117,7 @@ def publish_joined(pieces: DataFrame, root: str, manifest_dir: str, opening: byt
     ``pieces`` has REL_PATH, PIECE_NO (unique within a document), CONTENT (binary) and, if
     wanted, MARKS: places within CONTENT, as an array.  A document is ``opening``, its
     pieces in order, and what ``closing`` yields when it is told where in the document all marks lie.
+    ``manifest_dir`` must not hold an earlier manifest.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -128,11 +129,11 @@ def publish_joined(pieces: DataFrame, root: str, manifest_dir: str, opening: byt
     try:
         in_order = pieces.select("REL_PATH", F.col("PIECE_NO").cast("long").alias("PIECE_NO"), "CONTENT", marks.alias("MARKS")).repartitionByRange(
             "REL_PATH", "PIECE_NO").sortWithinPartitions("REL_PATH", "PIECE_NO")
-        in_order.mapInPandas(_segment_writer(f"{root}/{staging}"), SEGMENTS).write.mode("overwrite").parquet(f"{manifest_dir}/segments")
+        in_order.mapInPandas(_segment_writer(f"{root}/{staging}"), SEGMENTS).write.parquet(f"{manifest_dir}/segments")
         # A document has at most one segment for each task that wrote them.
         documents = spark.read.parquet(f"{manifest_dir}/segments").groupBy("REL_PATH").agg(F.array_sort(F.collect_list(
             F.struct("FIRST_PIECE", "SEGMENT", "SIZE_BYTES", "MARK_COUNT"))).alias("SEGMENTS"))
-        documents.mapInPandas(_joiner(root, f"{root}/{staging}", opening, closing), JOINED).write.mode("overwrite").parquet(f"{manifest_dir}/documents")
+        documents.mapInPandas(_joiner(root, f"{root}/{staging}", opening, closing), JOINED).write.parquet(f"{manifest_dir}/documents")
     finally:
         fs.delete_dir(f"{base}/{staging}")
     return spark.read.parquet(f"{manifest_dir}/documents")

@@ -3,19 +3,23 @@
 Each micro-batch holds the files that arrived since the last one (at most
 ``max_bytes`` of them), read whole by Spark's ``binaryFile`` source.  Spark
 reads no row for a zero-length file, so each batch also lists the inbox for
-empty files not yet reported in the job's output; the output is keyed by
+empty files that have no receipt yet; the output is keyed by
 batch id, so a replayed batch overwrites its own rows instead of adding to
 them, and every file is reported exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerprint.sinks.files import filesystem
 from ledgerprint.sources.files import BINARY_FILE_SCHEMA, list_files, relative_path
+from ledgerprint.streaming.receipts import find_receipts, leave_receipts
 
 # Trigger files taken into one micro-batch, by their size.  They have about a hundred bytes
 # each, so a backlog of hundreds of thousands is one batch and reads the ledger once.
@@ -46,22 +50,12 @@ def batch_done(output: str, batch_id: int) -> bool:
     return fs.get_file_info(f"{inner}/_SUCCESS").type == pafs.FileType.File
 
 
-def earlier_output(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    """Rows written by the job's other batches, or None before the first one."""
-    fs, inner = filesystem(output.rstrip("/"))
-    if fs.get_file_info(inner).type != pafs.FileType.Directory:
-        return None
-    done = [i for i in fs.get_file_info(pafs.FileSelector(inner, recursive=False))
-            if i.base_name.startswith("batch=") and i.base_name != f"batch={batch_id}"]
-    if not done:
-        return None
-    return spark.read.option("basePath", output).parquet(output).where(F.col("batch") != batch_id)
-
-
-def batch_files(batch: DataFrame, inbox: str, origin: str, output: str, batch_id: int) -> DataFrame:
+def batch_files(batch: DataFrame, inbox: str, origin: str, output: str, batch_id: int,
+                written: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """PATH, CONTENT, MODIFIED_AT and SOURCE_PATH of the files of one micro-batch.
 
-    Adds the inbox's empty files that no earlier batch reported.
+    Adds the inbox's empty files that no earlier batch reported.  ``written`` comes from
+    :func:`ledgerprint.tables.passing_tables`.
     """
     spark = batch.sparkSession
     files = batch.select(
@@ -71,13 +65,17 @@ def batch_files(batch: DataFrame, inbox: str, origin: str, output: str, batch_id
         storage_path(F.col("path")).alias("SOURCE_PATH"))
     root = inbox.rstrip("/")
     _, inner = filesystem(root)
-    empties = list_files(spark, root).where(F.col("SIZE_BYTES") == 0).select(
+    empties = written(list_files(spark, root).where(F.col("SIZE_BYTES") == 0).select(
         F.concat(F.lit(origin), F.col("REL_PATH")).alias("PATH"), F.lit("").alias("CONTENT"),
-        "MODIFIED_AT", F.concat(F.lit(inner + "/"), F.col("REL_PATH")).alias("SOURCE_PATH"))
-    seen = earlier_output(spark, output, batch_id)
-    if seen is not None:
-        empties = empties.join(seen.select(F.col("TRIGGER_FILE").alias("PATH")), "PATH", "left_anti")
-    return files.unionByName(empties)
+        "MODIFIED_AT", F.concat(F.lit(inner + "/"), F.col("REL_PATH")).alias("SOURCE_PATH")), "empty-files")
+    trigger = T.StructType([T.StructField("TRIGGER_FILE", T.StringType())])
+    seen = find_receipts(empties.select(F.col("PATH").alias("TRIGGER_FILE")), output, trigger).where(F.col("BATCH") != batch_id)
+    return files.unionByName(empties.join(seen, F.col("PATH") == F.col("TRIGGER_FILE"), "left_anti"))
+
+
+def note_empty_files(rows: DataFrame, output: str, batch_id: int, folder: str) -> None:
+    """Leave receipts for the reported triggers without a record, among which are the empty files."""
+    leave_receipts(rows.where("REASON = 'no_record'").select("TRIGGER_FILE"), output, batch_id, folder)
 
 
 def archive_destination(source_path: Column, archive: str) -> Column:

@@ -31,9 +31,10 @@ from ledgerprint.streaming.inbox import (
     batch_done,
     batch_files,
     batch_folder,
-    earlier_output,
     inbox_stream,
+    note_empty_files,
 )
+from ledgerprint.streaming.receipts import find_receipts, leave_receipts
 from ledgerprint.tables import passing_tables
 
 STATEMENT_COLUMNS = (*REQUEST_COLUMNS, "LINE_COUNT", *SUMS, "HTML_PATH", "PDF_PATH")
@@ -56,9 +57,11 @@ def start_trigger_intake(spark: SparkSession, inbox: str, routes: DataFrame, out
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = batch_files(batch, inbox, origin, output, batch_id)
-        requests = intake.trigger_requests(files, routes).select(*REQUEST_COLUMNS)
-        requests.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        target = batch_folder(output, batch_id)
+        with passing_tables(spark, "intake-batch") as (written, folder):
+            files = batch_files(batch, inbox, origin, output, batch_id, written)
+            intake.trigger_requests(files, routes).select(*REQUEST_COLUMNS).write.mode("overwrite").parquet(target)
+            note_empty_files(spark.read.parquet(target), output, batch_id, folder)
 
     writer = inbox_stream(spark, inbox, max_bytes).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
@@ -123,11 +126,14 @@ def published_triggers(files: DataFrame, doc_id: F.Column, routes: DataFrame, pa
         archive_destination(F.col("SOURCE_PATH"), archive).alias("ARCHIVE_PATH"))
 
 
+def published_rows(rows: DataFrame) -> DataFrame:
+    """The rows of trigger files whose two documents this batch has written."""
+    return rows.where("HTML_PATH is not null and PDF_PATH is not null and SOURCE_PATH is not null")
+
+
 def archive_published(rows: DataFrame, folder: str) -> None:
     """Move the trigger files whose two documents are written to their place in the archive."""
-    published = rows.where(F.col("HTML_PATH").isNotNull() & F.col("PDF_PATH").isNotNull()
-                           & F.col("SOURCE_PATH").isNotNull())
-    move_files(published.select("SOURCE_PATH", F.col("ARCHIVE_PATH").alias("DEST_PATH")).distinct(), f"{folder}/archived")
+    move_files(published_rows(rows).select("SOURCE_PATH", F.col("ARCHIVE_PATH").alias("DEST_PATH")).distinct(), f"{folder}/archived")
 
 
 def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
@@ -149,10 +155,12 @@ def start_statement_reports(spark: SparkSession, inbox: str, routes: DataFrame,
         target = batch_folder(output, batch_id)
         with passing_tables(spark, "statement-batch") as (written, folder):
             if not batch_done(output, batch_id):
-                files = batch_files(batch, inbox, origin, output, batch_id)
+                files = batch_files(batch, inbox, origin, output, batch_id, written)
                 published_triggers(files, file_stem(F.col("REQUEST_ID")), routes, participants, ledger, documents,
                                    archive, written, folder).write.mode("overwrite").parquet(target)
-            archive_published(spark.read.parquet(target), folder)
+            rows = spark.read.parquet(target)
+            note_empty_files(rows, output, batch_id, folder)
+            archive_published(rows, folder)
 
     writer = inbox_stream(spark, inbox, max_bytes).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)
@@ -168,26 +176,21 @@ def start_event_statements(spark: SparkSession, events: DataFrame, inbox: str, r
     just the files its events name, publishes and archives them as
     :func:`start_statement_reports` does, and records one row per event under ``output``.
     A repeated delivery is dropped by event id, however late it comes.  An event whose
-    trigger an earlier batch has archived shares that trigger's documents; one that names
-    no file has the reason ``no_record``.
+    trigger an earlier batch has archived shares that trigger's documents, which its receipt
+    names; one that names no file has the reason ``no_record``.
     """
     path = F.col("REQUEST_ID")
     # Triggers of one name may lie in different folders.
     doc_id = F.concat(file_stem(path), F.lit("-"), F.left(F.sha2(path.cast("binary"), 256), F.lit(16)))
 
-    def event_rows(arrived: DataFrame, batch_id: int, written: Callable[[DataFrame, str], DataFrame],
-                   folder: str) -> DataFrame:
+    def event_rows(arrived: DataFrame, written: Callable[[DataFrame, str], DataFrame], folder: str) -> DataFrame:
         files = written(read_named_files(arrived.select(F.col("TRIGGER_FILE").alias("PATH")), inbox, origin), "files")
         triggers = published_triggers(files, doc_id, routes, participants, ledger, documents, archive, written, folder)
-        earlier = earlier_output(spark, output, batch_id)
-        if earlier is not None:
-            nowhere = F.lit(None).cast("string")
-            gone = arrived.select("TRIGGER_FILE").distinct().join(
-                files.select(F.col("PATH").alias("TRIGGER_FILE")), "TRIGGER_FILE", "left_anti")
-            shared = earlier.where("HTML_PATH is not null").join(gone, "TRIGGER_FILE", "left_semi")
-            latest = shared.groupBy("TRIGGER_FILE").agg(
-                F.max_by(F.struct(*triggers.columns), F.struct("batch", "EVENT_ID")).alias("_T")).select("_T.*")
-            triggers = triggers.unionByName(latest.withColumns({"SOURCE_PATH": nowhere, "ARCHIVE_PATH": nowhere}))
+        gone = arrived.select("TRIGGER_FILE").distinct().join(
+            files.select(F.col("PATH").alias("TRIGGER_FILE")), "TRIGGER_FILE", "left_anti")
+        nowhere = F.lit(None).cast("string")
+        shared = find_receipts(gone, output, triggers.schema).withColumns({"SOURCE_PATH": nowhere, "ARCHIVE_PATH": nowhere})
+        triggers = triggers.unionByName(shared.select(*triggers.columns))
         rows = arrived.join(triggers.withColumn("_FOUND", F.lit(True)), "TRIGGER_FILE", "left")
         reason = F.when(F.col("_FOUND").isNull(), F.lit("no_record")).otherwise(F.col("REASON"))
         return rows.withColumn("REASON", reason).select("EVENT_ID", "RECEIVED_AT", *triggers.columns)
@@ -198,8 +201,11 @@ def start_event_statements(spark: SparkSession, events: DataFrame, inbox: str, r
             # A replayed batch is read as well: that is what completes its record of event ids.
             arrived = written(batch, "events")
             if not batch_done(output, batch_id):
-                event_rows(arrived, batch_id, written, folder).write.mode("overwrite").parquet(target)
-            archive_published(spark.read.parquet(target), folder)
+                event_rows(arrived, written, folder).write.mode("overwrite").parquet(target)
+            rows = spark.read.parquet(target)
+            leave_receipts(published_rows(rows).drop("EVENT_ID", "RECEIVED_AT").dropDuplicates(["TRIGGER_FILE"]),
+                           output, batch_id, folder)
+            archive_published(rows, folder)
 
     writer = intake.object_store_events(events).dropDuplicates(["EVENT_ID"]).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, interval)

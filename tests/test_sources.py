@@ -112,6 +112,30 @@ def test_trigger_stream_restarts_without_repeats(spark, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_empty_files_are_reported_once_without_reading_earlier_batches(spark, tmp_path):
+    """Made-up triggers; the first batch's rows are made unreadable before the second comes."""
+    inbox, output, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "ckpt"))
+    routes = spark.createDataFrame([("05001", "job")], "report_code string, job_name string")
+    for number in range(2):
+        write(tmp_path / f"inbox/b/empty{number}.csv", b"")
+        write(tmp_path / f"inbox/b/full{number}.csv", b"h\na,b,c,d,1,05001,2020-01-01,2020-02-01\n")
+        streams.start_trigger_intake(spark, inbox, routes, output, checkpoint, "s3://").awaitTermination()
+        rows = spark.read.parquet(f"{output}/batch={number}").collect()
+        assert sorted((r.TRIGGER_FILE, r.REASON) for r in rows) == [
+            (f"s3://b/empty{number}.csv", "no_record"), (f"s3://b/full{number}.csv", None)]
+        write(tmp_path / f"out/batch={number}/part-broken.parquet", b"not a table")
+
+
+def test_flat_and_deep_folders_are_listed_whole(spark, tmp_path):
+    """Made-up files: more in one folder than are passed on at a time, more folders than one task lists, hidden ones."""
+    from ledgerprint.sources import files
+
+    names = {f"f{i}" for i in range(files.LISTED_ROWS + 5)} | {f"d{i}/x/y/z/w/{i}" for i in range(files.LISTING_FAN_OUT + 3)} | {"a/b/c/d/e/f"}
+    for name in [*names, "_hidden/x", "a/.hidden", "a/b/c/d/e/_x/y"]:
+        write(tmp_path / name, b"")
+    assert sorted(r.REL_PATH for r in files.list_files(spark, str(tmp_path)).collect()) == sorted(names)
+
+
 def test_event_intake_counts_each_delivery_once(spark):
     folder = str(data_root() / "odd")
     out = intake_queries.event_intake_job(spark, folder)
