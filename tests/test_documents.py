@@ -87,6 +87,17 @@ def test_pdf_of_request_without_lines_has_one_page():
     assert pdf_lines(body) == [["HEAD", "----", "", "Page 1 of 1"]]
 
 
+def test_long_pdf_is_drawn_in_pieces(spark):
+    # made-up lines for the test: 23 pages, some with characters outside the font
+    n = STATEMENT_LAYOUT.rows_per_page
+    texts = [f"line {i} " + ("☃" if i % 50 == 0 else "(x)") for i in range(22 * n + 5)]
+    rows = [(1, [i // n + 1 for i in range(len(texts))], texts), (2, [1], ["short"]), (3, [], [])]
+    docs = spark.createDataFrame(rows, "REQUEST_ID long, PAGES array<int>, TEXTS array<string>")
+    head = pdf.column_head(STATEMENT_LAYOUT)
+    drawn = {r.REQUEST_ID: (bytes(r.PDF), r.PAGE_COUNT, r.ERROR) for r in pdf._written(docs, STATEMENT_LAYOUT, piece_pages=4).collect()}
+    assert drawn == {key: pdf.pdf_document(pages, lines, head, STATEMENT_LAYOUT) for key, pages, lines in rows}
+
+
 def test_html_has_one_row_per_printed_line(spark):
     folder = small("odd")
     html = {r["REQUEST_ID"]: r["HTML"] for r in render_queries.render_statement_html(spark, folder).collect()}
