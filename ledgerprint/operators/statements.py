@@ -24,7 +24,7 @@ from ledgerprint.functions.dates import date_text
 from ledgerprint.functions.money import money_sum
 from ledgerprint.functions.text import fund_label
 from ledgerprint.operators.prepare import uppercase_columns
-from ledgerprint.operators.requests import scoped_ledger
+from ledgerprint.operators.requests import by_request, scoped_ledger
 from ledgerprint.operators.totals import MEASURES, TEXT_KEYS, fill_keys_and_measures
 
 LINE_COLUMNS = ("REQUEST_ID", "PART_SSN", "LINE_TYPE", "POST_DATE", "ACTIVITY", "FUND",
@@ -49,7 +49,7 @@ def request_detail(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
             & (detail["POST_DATE"] >= req["_START"]) & (detail["POST_DATE"] <= req["_END"]))
     joined = req.join(detail, cond, "inner").select("REQUEST_ID", detail["PART_SSN"],
                                                      "POST_DATE", *TEXT_KEYS, *MEASURES)
-    return joined.repartition("REQUEST_ID")
+    return by_request(joined, accepted)
 
 
 # Which keys each statement level keeps; the others are NULL on its lines.

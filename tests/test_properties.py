@@ -79,6 +79,14 @@ def test_statement_plan_shape(spark):
     assert len(re.findall(r"ledger_entries\.parquet", pdf_plan)) == 1
 
 
+def test_statements_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch):
+    _, accepted, ledger = tables(spark)
+    tasks = 40 + spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(requests, "REQUESTS_PER_TASK", accepted.count() / (tasks - 0.5))
+    plan = executed(statements.statement_lines(accepted, ledger))
+    assert re.search(rf"Exchange hashpartitioning\(REQUEST_ID#\d+L, {tasks}\)", plan)
+
+
 def test_pdf_cross_references_point_at_objects(spark):
     folder = str(data_root() / "sf0.001")
     for row in render_queries.render_pdf(spark, folder).limit(20).collect():
