@@ -50,16 +50,18 @@ def number_large_groups(df: DataFrame, by: Sequence[str], lead: Column, order: S
     ``lead`` is a never-null value by which ``order`` sorts first, such as a date.  Rows
     are numbered within each group and lead value, and the rows of earlier lead values,
     counted beforehand, are added.  ``df`` is read twice, so pass a written table.
+
+    A group's key is one value that is never null, so that numbering and join share one shuffle.
     """
-    led = df.withColumn("_LEAD", lead)
-    counts = led.groupBy(*by, "_LEAD").agg(F.count(F.lit(1)).alias("_N"))
-    earlier = _window(by, ["_LEAD"]).rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select(*[F.col(c).alias(f"_OF_{c}") for c in (*by, "_LEAD")],
-                           F.coalesce(F.sum("_N").over(earlier), F.lit(0)).alias("_BEFORE"))
-    numbered = number_rows(led, [*by, "_LEAD"], order, name)
-    same = [numbered[c].eqNullSafe(before[f"_OF_{c}"]) for c in (*by, "_LEAD")]
-    return numbered.join(before, same).select(
-        *df.columns, (F.col(name) + F.col("_BEFORE")).cast("int").alias(name))
+    group = F.struct(*by).alias("_GROUP")
+    led = df.select(group, lead.alias("_LEAD"), *[c for c in df.columns if c not in by])
+    earlier = _window(["_GROUP"], ["_LEAD"]).rowsBetween(Window.unboundedPreceding, -1)
+    before = led.groupBy("_GROUP", "_LEAD").agg(F.count(F.lit(1)).alias("_N")).select(
+        "_GROUP", "_LEAD", F.coalesce(F.sum("_N").over(earlier), F.lit(0)).alias("_BEFORE"))
+    numbered = number_rows(led, ["_GROUP", "_LEAD"], order, name)
+    return numbered.join(before, ["_GROUP", "_LEAD"]).select(
+        *[F.col(f"_GROUP.{c}") if c in by else F.col(c) for c in df.columns],
+        (F.col(name) + F.col("_BEFORE")).cast("int").alias(name))
 
 
 def sort_detail(rows: DataFrame, by: Sequence[str] = ("PART_SSN",)) -> DataFrame:

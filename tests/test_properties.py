@@ -7,12 +7,13 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from ledgerprint.operators import requests, statements
+from ledgerprint.operators import requests, sequence, statements
 from ledgerprint.plans import render_queries, statement_queries
-from ledgerprint.tables import read_table
+from ledgerprint.tables import materialize, read_table
 
 
 def tables(spark, name: str = "odd"):
@@ -87,6 +88,20 @@ def test_statements_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatc
     assert re.search(rf"Exchange hashpartitioning\(REQUEST_ID#\d+L, {tasks}\)", plan)
 
 
+@pytest.mark.parametrize("sort", [sequence.sort_composite_key])
+def test_sorts_shuffle_their_rows_once(spark, sort):
+    folder = str(data_root() / "sf0.001")
+    rows = materialize(statement_queries.union_subtotals(spark, folder), "detail")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed(sort(rows))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows, three for the counts of earlier dates.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_pdf_cross_references_point_at_objects(spark):
     folder = str(data_root() / "sf0.001")
     for row in render_queries.render_pdf(spark, folder).limit(20).collect():
