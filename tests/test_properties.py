@@ -88,7 +88,7 @@ def test_statements_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatc
     assert re.search(rf"Exchange hashpartitioning\(REQUEST_ID#\d+L, {tasks}\)", plan)
 
 
-@pytest.mark.parametrize("sort", [sequence.sort_composite_key])
+@pytest.mark.parametrize("sort", [sequence.sort_detail, sequence.sort_composite_key])
 def test_sorts_shuffle_their_rows_once(spark, sort):
     folder = str(data_root() / "sf0.001")
     rows = materialize(statement_queries.union_subtotals(spark, folder), "detail")
