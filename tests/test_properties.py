@@ -4,7 +4,9 @@ well-formed PDF cross-references and HTML tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from decimal import Decimal
 from html.parser import HTMLParser
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from ledgerprint.operators import requests, sequence, statements
 from ledgerprint.plans import render_queries, statement_queries
-from ledgerprint.tables import materialize, read_table
+from ledgerprint.tables import read_table
 
 
 def tables(spark, name: str = "odd"):
@@ -46,8 +48,6 @@ def test_input_order_and_partitioning_do_not_matter(spark):
 
 
 def test_levels_agree_within_rounding(spark):
-    from decimal import Decimal
-
     lines = statement_queries.report_levels(spark, str(data_root() / "odd"))
     per = lines.groupBy("REQUEST_ID", "LINE_TYPE").agg(F.sum("ROW_TOTAL").alias("T"),
                                                       F.count(F.lit(1)).alias("N"))
@@ -80,26 +80,36 @@ def test_statement_plan_shape(spark):
     assert len(re.findall(r"ledger_entries\.parquet", pdf_plan)) == 1
 
 
+def postings(spark, *rows):
+    """Made-up ledger rows of the given participants and posting dates, one unit of money each."""
+    return spark.createDataFrame([(ssn, date, "Contribution", "G", "Y", "N", *[Decimal(1)] * 4) for ssn, date in rows],
+                                 "PART_SSN string, POST_DATE date, ACTIVITY string, FUND string, AE string, RV string, EMPLOYEE decimal(18,2), "
+                                 "AUTOMATIC decimal(18,2), MATCHING decimal(18,2), ROW_TOTAL decimal(18,2)")
+
+
 def test_statements_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatch):
-    _, accepted, ledger = tables(spark)
-    tasks = 40 + spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(requests, "REQUESTS_PER_TASK", accepted.count() / (tasks - 0.5))
-    plan = executed(statements.statement_lines(accepted, ledger))
+    tasks = 10 + spark.sparkContext.defaultParallelism
+    accepted = spark.createDataFrame([(i, str(i), dt.date(2024, 1, 1), dt.date(2024, 12, 31)) for i in range(2 * tasks)],
+                                     "REQUEST_ID long, PART_SSN string, POST_DATE_START date, POST_DATE_END date")
+    monkeypatch.setattr(requests, "REQUESTS_PER_TASK", 2)
+    plan = executed(statements.statement_lines(accepted, postings(spark, ("1", dt.date(2024, 5, 1)))))
     assert re.search(rf"Exchange hashpartitioning\(REQUEST_ID#\d+L, {tasks}\)", plan)
 
 
 @pytest.mark.parametrize("sort", [sequence.sort_detail, sequence.sort_composite_key])
 def test_sorts_shuffle_their_rows_once(spark, sort):
-    folder = str(data_root() / "sf0.001")
-    rows = materialize(statement_queries.union_subtotals(spark, folder), "detail")
+    first, second = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
+    rows = postings(spark, (None, second), ("1", second), (None, first), ("1", first), ("1", first), ("2", second))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = executed(sort(rows))
+        numbered = sort(rows)
+        # One for the rows, three for the counts of earlier dates.
+        assert executed(numbered).count("Exchange hashpartitioning") == 4
+        found = {(r.PART_SSN, r.POST_DATE, r.ROW_NO) for r in numbered.collect()}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    # One for the rows, three for the counts of earlier dates.
-    assert plan.count("Exchange hashpartitioning") == 4
+    assert found == {(None, first, 1), (None, second, 2), ("1", first, 1), ("1", first, 2), ("1", second, 3), ("2", second, 1)}
 
 
 def test_pdf_cross_references_point_at_objects(spark):
