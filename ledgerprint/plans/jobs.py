@@ -11,6 +11,8 @@ executor recomputes from the written table, not from the ledger.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,8 @@ def publish_statements(parts: StatementParts, root: str, zone: str, kinds: tuple
     docs = None
     for kind in kinds:
         if kind == "html":
-            content = statement_html(parts, zone, layout).select(
+            dealt = replace(parts, lines=requests.by_request(parts.lines, keys))
+            content = statement_html(dealt, zone, layout).select(
                 "REQUEST_ID", F.lit(None).cast("string").alias("ERROR"), F.encode(F.col("HTML"), "UTF-8").alias("CONTENT"))
         else:
             content = statement_pdf(parts, zone, layout).select("REQUEST_ID", "ERROR", F.col("PDF").alias("CONTENT"))
