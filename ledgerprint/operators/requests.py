@@ -56,14 +56,18 @@ def join_headers(accepted: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.select("REQUEST_ID", *[h[c] for c in h.columns])
 
 
-def by_request(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """``rows`` dealt out by REQUEST_ID, to more tasks the more ``requests`` there are.
+def request_tasks(requests: DataFrame) -> int:
+    """The number of tasks for what belongs to ``requests``: the more there are, the more tasks.
 
     Left to itself, Spark merges the parts of a shuffle until they have some size in compressed
     form, and sums and sorts of repetitive rows take many times that.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(requests.count() / REQUESTS_PER_TASK))
-    return rows.repartition(tasks, "REQUEST_ID")
+    return max(requests.sparkSession.sparkContext.defaultParallelism, math.ceil(requests.count() / REQUESTS_PER_TASK))
+
+
+def by_request(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """``rows`` dealt out by REQUEST_ID to :func:`request_tasks`."""
+    return rows.repartition(request_tasks(requests), "REQUEST_ID")
 
 
 def _day(date: dt.date | None) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerprint.functions.dates import run_stamp
 from ledgerprint.functions.text import path_key
 from ledgerprint.operators.prepare import uppercase_columns
-from ledgerprint.operators.requests import accepted_requests
+from ledgerprint.operators.requests import accepted_requests, request_tasks
 from ledgerprint.plans.render_queries import DEFAULT_RUN_TS, statement_parts
 from ledgerprint.render.layout import STATEMENT_LAYOUT, Layout
 from ledgerprint.render.pdf import FILE_START, statement_pages
@@ -75,12 +75,14 @@ def print_run(report_requests: DataFrame, routes: DataFrame, participants: DataF
     index_path = index_dir or f"{work_folder(spark, 'print-index')}/rows"
     placed.withColumn("PDF_PATH", F.concat(F.lit(f"{root}/"), path)).select(*INDEX).write.parquet(index_path)
     index = spark.read.parquet(index_path)
+    tasks = request_tasks(index)
     # Hashing the short index spares a sort of the statements.
-    starts = index.select("REQUEST_ID", "FIRST_PAGE", F.substring("PDF_PATH", len(root) + 2, 1 << 30).alias("REL_PATH")).hint("shuffle_hash")
-    pieces = texts.join(starts, "REQUEST_ID").select(
+    starts = index.select("REQUEST_ID", "FIRST_PAGE", F.substring("PDF_PATH", len(root) + 2, 1 << 30).alias("REL_PATH")).repartition(
+        tasks, "REQUEST_ID").hint("shuffle_hash")
+    pieces = texts.repartition(tasks, "REQUEST_ID").join(starts, "REQUEST_ID").select(
         "REL_PATH", F.col("FIRST_PAGE").alias("PIECE_NO"), placed_pages_column(layout)("FIRST_PAGE", "PAGES", "TEXTS").alias("_P")).select(
         "REL_PATH", "PIECE_NO", "_P.CONTENT", "_P.MARKS")
-    publish_joined(pieces, root, work_folder(spark, "manifest"), FILE_START, file_end)
+    publish_joined(pieces, root, work_folder(spark, "manifest"), FILE_START, file_end, tasks)
     return index
 
 

@@ -111,13 +111,15 @@ def _joiner(root: str, staging: str, opening: bytes, closing: Closing | None):
     return join
 
 
-def publish_joined(pieces: DataFrame, root: str, manifest_dir: str, opening: bytes = b"", closing: Closing | None = None) -> DataFrame:
+def publish_joined(pieces: DataFrame, root: str, manifest_dir: str, opening: bytes = b"", closing: Closing | None = None,
+                   tasks: int | None = None) -> DataFrame:
     """Write every document of ``pieces`` to ``root/<REL_PATH>``; return PATH and SIZE_BYTES of each.
 
     ``pieces`` has REL_PATH, PIECE_NO (unique within a document), CONTENT (binary) and, if
     wanted, MARKS: places within CONTENT, as an array.  A document is ``opening``, its
     pieces in order, and what ``closing`` yields when it is told where in the document all marks lie.
-    ``manifest_dir`` must not hold an earlier manifest.
+    ``manifest_dir`` must not hold an earlier manifest.  Name the number of ``tasks`` that write
+    pieces if these are many; by default Spark merges them by their compressed size.
     """
     spark = pieces.sparkSession
     ship_package(spark)
@@ -128,7 +130,7 @@ def publish_joined(pieces: DataFrame, root: str, manifest_dir: str, opening: byt
     marks = F.col("MARKS") if "MARKS" in pieces.columns else F.array().cast("array<bigint>")
     try:
         in_order = pieces.select("REL_PATH", F.col("PIECE_NO").cast("long").alias("PIECE_NO"), "CONTENT", marks.alias("MARKS")).repartitionByRange(
-            "REL_PATH", "PIECE_NO").sortWithinPartitions("REL_PATH", "PIECE_NO")
+            *[tasks] if tasks else [], "REL_PATH", "PIECE_NO").sortWithinPartitions("REL_PATH", "PIECE_NO")
         in_order.mapInPandas(_segment_writer(f"{root}/{staging}"), SEGMENTS).write.parquet(f"{manifest_dir}/segments")
         # A document has at most one segment for each task that wrote them.
         documents = spark.read.parquet(f"{manifest_dir}/segments").groupBy("REL_PATH").agg(F.array_sort(F.collect_list(

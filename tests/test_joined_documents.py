@@ -53,3 +53,11 @@ def test_reports_in_pieces_equal_whole_ones(spark, scratch):
         return {r.REQUEST_ID: b"".join(p.CONTENT for p in r.P) for r in pieces.collect()}
 
     assert texts(2) == texts(1 << 20)
+
+
+def test_pieces_are_written_by_as_many_tasks_as_asked(spark, scratch):
+    """Made-up pieces, so small that Spark would give all of them to one task."""
+    pieces = spark.range(1000).selectExpr("'long' AS REL_PATH", "id AS PIECE_NO", "CAST(concat(id, ';') AS BINARY) AS CONTENT")
+    publish_joined(pieces, f"{scratch}/out", f"{scratch}/manifest", tasks=5)
+    assert spark.read.parquet(f"{scratch}/manifest/segments").count() == 5
+    assert Path(f"{scratch}/out/long").read_text() == "".join(f"{i};" for i in range(1000))
