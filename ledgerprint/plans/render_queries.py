@@ -52,7 +52,9 @@ def statement_parts(accepted: DataFrame, participants: DataFrame, ledger: DataFr
     headers = project_header(statements.statement_headers(accepted, participants),
                              keep=("REQUEST_ID",))
     lines = statements.label_lines(statements.statement_lines(accepted, ledger))
-    return StatementParts(req, headers, lines)
+    # Dealt out as the lines are, so that documents are joined where they were made.
+    tasks = requests.request_tasks(accepted)
+    return StatementParts(*[rows.repartition(tasks, "REQUEST_ID") for rows in (req, headers)], lines)
 
 
 def _parts(spark: SparkSession, folder: str, run_ts: str) -> StatementParts:

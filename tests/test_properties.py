@@ -96,6 +96,21 @@ def test_statements_are_dealt_to_more_tasks_the_more_there_are(spark, monkeypatc
     assert re.search(rf"Exchange hashpartitioning\(REQUEST_ID#\d+L, {tasks}\)", plan)
 
 
+@pytest.mark.parametrize("query", [render_queries.render_statement_html, render_queries.bundle_report])
+def test_documents_are_not_dealt_out_again(spark, query):
+    kept = {"spark.sql.shuffle.partitions": "77", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in kept}
+    try:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+        plan = executed(query(spark, str(data_root() / "sf0.001")))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert re.search(rf"Exchange hashpartitioning\(REQUEST_ID#\d+L, {spark.sparkContext.defaultParallelism}\)", plan)
+    assert not re.search(r"Exchange hashpartitioning\(REQUEST_ID#\d+L, 77\)", plan)
+
+
 @pytest.mark.parametrize("sort", [sequence.sort_detail, sequence.sort_composite_key])
 def test_sorts_shuffle_their_rows_once(spark, sort):
     first, second = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
