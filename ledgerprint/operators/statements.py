@@ -17,7 +17,7 @@ Plan shape (one per batch of requests, whatever their number):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerprint.functions.dates import date_text
@@ -115,6 +115,12 @@ def statement_lines(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
     return lines.select("REQUEST_ID", "PART_SSN", "LINE_NO", *LINE_COLUMNS[2:])
 
 
+def _previous(window: WindowSpec) -> dict[str, Column]:
+    """What the line before has, as far as printed labels depend on it; NULL before the first line."""
+    return {"_LAST_TYPE": F.lag("LINE_TYPE").over(window), "_LAST_DATE": F.lag("POST_DATE").over(window),
+            "_LAST_ACTIVITY": F.lag("ACTIVITY").over(window)}
+
+
 def label_lines(lines: DataFrame) -> DataFrame:
     """Printed labels of statement lines.
 
@@ -123,12 +129,25 @@ def label_lines(lines: DataFrame) -> DataFrame:
     Group starts show date, activity, AE and RV; other lines show '' for all
     four (even when AE or RV differ).  FUND_TEXT follows :func:`fund_label`.
     """
-    w = Window.partitionBy("REQUEST_ID").orderBy("LINE_NO")
-    prev_date = F.lag("POST_DATE").over(w)
-    prev_act = F.lag("ACTIVITY").over(w)
-    first = F.lag("LINE_NO").over(w).isNull()
+    return _labelled(lines.withColumns(_previous(Window.partitionBy("REQUEST_ID").orderBy("LINE_NO"))))
+
+
+def labelled_statement_lines(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The :func:`statement_lines` with the labels of :func:`label_lines`.
+
+    One sort serves the numbers and the labels, as statements may have very many lines.
+    """
+    w = Window.partitionBy("REQUEST_ID").orderBy(*printed_order())
+    previous = _previous(w)
+    lines = report_levels(accepted, ledger).withColumns({"LINE_NO": F.row_number().over(w).cast("int"), **previous})
+    return _labelled(lines.select("REQUEST_ID", "PART_SSN", "LINE_NO", *LINE_COLUMNS[2:], *previous))
+
+
+def _labelled(lines: DataFrame) -> DataFrame:
+    """Lines that have the columns of :func:`_previous`, with their labels instead."""
     is_start = (F.col("LINE_TYPE") == "detail") & (
-        first | ~prev_date.eqNullSafe(F.col("POST_DATE")) | ~prev_act.eqNullSafe(F.col("ACTIVITY")))
+        F.col("_LAST_TYPE").isNull() | ~F.col("_LAST_DATE").eqNullSafe(F.col("POST_DATE"))
+        | ~F.col("_LAST_ACTIVITY").eqNullSafe(F.col("ACTIVITY")))
     in_body = F.col("LINE_TYPE").isin("detail", "subtotal")
     blank = F.lit("")
 
@@ -141,7 +160,8 @@ def label_lines(lines: DataFrame) -> DataFrame:
         "ACTIVITY_TEXT": shown(F.col("ACTIVITY")),
         "AE_TEXT": shown(F.col("AE")),
         "RV_TEXT": shown(F.col("RV")),
-    }).withColumn("FUND_TEXT", fund_label(F.col("LINE_TYPE"), F.col("FUND"), F.col("IS_GROUP_START")))
+    }).withColumn("FUND_TEXT", fund_label(F.col("LINE_TYPE"), F.col("FUND"), F.col("IS_GROUP_START"))).drop(
+        "_LAST_TYPE", "_LAST_DATE", "_LAST_ACTIVITY")
 
 
 def suppress_repeats(lines: DataFrame) -> DataFrame:

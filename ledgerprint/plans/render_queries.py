@@ -51,7 +51,7 @@ def statement_parts(accepted: DataFrame, participants: DataFrame, ledger: DataFr
     req = accepted.select("REQUEST_ID", "PART_SSN", ts.alias("RUN_TS"), name.alias("DOC_ID"))
     headers = project_header(statements.statement_headers(accepted, participants),
                              keep=("REQUEST_ID",))
-    lines = statements.label_lines(statements.statement_lines(accepted, ledger))
+    lines = statements.labelled_statement_lines(accepted, ledger)
     # Dealt out as the lines are, so that documents are joined where they were made.
     tasks = requests.request_tasks(accepted)
     return StatementParts(*[rows.repartition(tasks, "REQUEST_ID") for rows in (req, headers)], lines)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -85,6 +86,27 @@ def test_request_without_rows_gets_a_document_with_a_bare_footer(spark):
     assert len(docs) == 1 and "<td>******</td>" in docs[0]["HTML"]
 
 
+def test_large_statements_are_sorted_once(spark):
+    ledger = frame(spark, "ledger_entries", [
+        ledger_row(i, "100", D(2024, 1, day), activity, fund)
+        for i, (day, activity, fund) in enumerate([(5, "Loan", "G"), (5, "Loan", "C"), (5, "Loan Repayment", "G"), (6, "Loan", "G")])])
+    participants = read_table(spark, str(data_root() / "odd"), "participants").limit(0)
+    req = accepted(spark, (7, "100", D(2024, 1, 1), D(2024, 12, 31)), (8, "100", D(2024, 1, 6), D(2024, 1, 6)))
+    parts = statement_parts(req, participants, ledger)
+    labelled = statements.label_lines(statements.statement_lines(req, ledger))
+    assert parts.lines.columns == labelled.columns
+    assert sorted(map(str, parts.lines.collect())) == sorted(map(str, labelled.collect()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = statement_html(parts, "UTC")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Once to number and label the lines; finished documents are not sorted to be joined.
+    assert len(re.findall(r"Sort \[REQUEST_ID#\d+L? ASC NULLS FIRST, ", plan)) == 1
+    assert re.search(r"ShuffledHashJoin [^\n]* LeftOuter, BuildLeft", plan)
+
+
 def test_plan_year_leading_singleton_merges_by_default(spark):
     rows = [{"request_id": 1, "seq": s, "plan_year": y, "activity": "x",
              "employee_contribution": "1", "agency_automatic": "bad", "matching_dollar_contribution": None,
