@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from ledgerprint.operators.prepare import TEXT_FILL, tag_rows, uppercase_columns
 MEASURES = ("EMPLOYEE", "AUTOMATIC", "MATCHING", "ROW_TOTAL")
 TEXT_KEYS = ("ACTIVITY", "FUND", "AE", "RV")
 DETAIL_KEYS = ("PART_SSN", "POST_DATE", "ACTIVITY", "FUND", "AE", "RV")
+# Ledger rows that one task sums up, on average.
+ROWS_PER_TASK = 200_000
 
 
 def _zero():
@@ -73,3 +76,17 @@ def tagged_subtotals(ledger: DataFrame) -> DataFrame:
 def union_subtotals(detail: DataFrame, subtotals: DataFrame) -> DataFrame:
     """Bag union of detail and tagged subtotal rows, columns matched by name."""
     return detail.unionByName(subtotals.select(*detail.columns))
+
+
+def detail_and_subtotals(ledger: DataFrame) -> DataFrame:
+    """The rows of :func:`aggregate_detail` and their :func:`tagged_subtotals`.
+
+    The ledger is shuffled once, by participant and posting date, which serves both sums.  The
+    number of tasks follows its row count, since Spark would merge them by their compressed size.
+    """
+    owner = F.col("PART_SSN")
+    # Filled before the shuffle, which must know the final key; the mark keeps NULL and ' ' apart.
+    led = uppercase_columns(ledger).withColumns({"_NO_OWNER": owner.isNull(), "PART_SSN": F.coalesce(owner, F.lit(TEXT_FILL))})
+    tasks = max(ledger.sparkSession.sparkContext.defaultParallelism, math.ceil(ledger.count() / ROWS_PER_TASK))
+    detail = aggregate_detail(led.repartition(tasks, "PART_SSN", "POST_DATE"), ("_NO_OWNER", *DETAIL_KEYS)).drop("_NO_OWNER")
+    return union_subtotals(detail, tagged_subtotals(detail))

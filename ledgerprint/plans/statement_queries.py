@@ -92,8 +92,7 @@ def tag_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Detail rows and tagged subtotals as one bag."""
-    detail = totals.aggregate_detail(read_table(spark, folder, "ledger_entries"))
-    return totals.union_subtotals(detail, totals.tagged_subtotals(detail))
+    return totals.detail_and_subtotals(read_table(spark, folder, "ledger_entries"))
 
 
 def sort_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from ledgerprint.operators import requests, sequence, statements
+from ledgerprint.operators import requests, sequence, statements, totals
 from ledgerprint.plans import render_queries, statement_queries
 from ledgerprint.tables import read_table
 
@@ -182,3 +182,14 @@ def test_html_tables_parse_back(spark):
         assert parser.rows["tbody"] == body_lines.get(doc["REQUEST_ID"], 0)
         assert parser.rows["tfoot"] == 1
         assert parser.cells_per_row <= {12}
+
+
+def test_detail_and_its_subtotals_share_one_shuffle_of_the_ledger(spark):
+    day, one = dt.date(2024, 5, 6), Decimal("1.00")
+    rows = [(owner, day, "Fee", fund, "A", "R", one, one, one, one) for owner, fund in (("1", "G"), ("1", "G"), ("1", None), (None, "G"), (" ", "G"))]
+    ledger = spark.createDataFrame(rows, "part_ssn string, post_date date, activity string, fund string, ae string, rv string, "
+                                         "employee decimal(18,2), automatic decimal(18,2), matching decimal(18,2), row_total decimal(18,2)")
+    both = totals.detail_and_subtotals(ledger)
+    assert sorted((r["PART_SSN"], r["FUND"], int(r["EMPLOYEE"])) for r in both.collect()) == [
+        (" ", "G", 1), (" ", "G", 1), (" ", "ZZ", 2), ("1", " ", 1), ("1", "G", 2), ("1", "ZZ", 3)]
+    assert set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", executed(both)))) == {"PART_SSN, POST_DATE"}
