@@ -17,6 +17,7 @@ from ledgerprint.plans import jobs, render_queries, statement_queries
 from ledgerprint.plans.render_queries import DEFAULT_RUN_TS
 from ledgerprint.render import pdf
 from ledgerprint.render.layout import STATEMENT_LAYOUT
+from ledgerprint.sinks import files
 from ledgerprint.tables import read_table
 
 TEXT_OP = re.compile(rb"\(((?:\\.|[^\\)])*)\) Tj")
@@ -132,6 +133,18 @@ def test_published_files_equal_rendered_documents(spark, tmp_path):
     assert not leftovers
 
 
+def test_documents_reach_python_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PIECE_BYTES", 5)
+    texts = {"a/long.txt": "seventeen letters", "a/exact.txt": "ten bytes!", "b/wide.txt": "äöü€", "empty.txt": ""}
+    docs = spark.createDataFrame([(i, *doc) for i, doc in enumerate(texts.items())], "ID int, REL_PATH string, CONTENT string")
+    pieces = files._pieces(docs, "CONTENT").selectExpr("max(octet_length(CONTENT))", "count(*)", "count_if(_LAST_PIECE)").first()
+    assert tuple(pieces) == (5, 9, 4)
+    written = files.publish(docs.coalesce(1), str(tmp_path / "out"), str(tmp_path / "manifest")).orderBy("ID").collect()
+    assert [(r["ID"], r["PATH"], r["SIZE_BYTES"]) for r in written] == [
+        (i, f"{tmp_path}/out/{name}", len(text.encode())) for i, (name, text) in enumerate(texts.items())]
+    assert {name: (tmp_path / "out" / name).read_text("utf-8") for name in texts} == texts
+
+
 def test_pdf_keeps_long_values_whole(spark):
     # made-up statement line: a long activity, a fund of eight letters, the largest amount
     from decimal import Decimal
